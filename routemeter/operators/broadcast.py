@@ -1,0 +1,30 @@
+"""Broadcast a join side only once its size is known to be small."""
+
+from __future__ import annotations
+
+import weakref
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from routemeter.settings import Settings
+
+_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def sized_broadcast(df: DataFrame, settings: Settings, max_rows: int | None = None) -> DataFrame:
+    """Return ``df`` marked for broadcast when it holds at most the configured number
+    of rows, else unchanged, so that the planner falls back to a shuffle join.
+
+    ``max_rows`` is a bound the caller has proven from its parameters (for example
+    a period table built from a fixed number of run dates); the count is then
+    skipped. Otherwise the rows are counted once per DataFrame.
+    """
+    limit = settings.broadcast_row_limit
+    if max_rows is not None and max_rows <= limit:
+        return F.broadcast(df)
+    small = _checked.get(df)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _checked[df] = small
+    return F.broadcast(df) if small else df
