@@ -35,11 +35,20 @@ M = ["done", "planned", "adherence_pct"]
 SCORE = ["short_pct", "month_pct", "short_text", "month_text", "position"]
 
 
-def _inputs(spark: SparkSession, tables_dir: str, settings: Settings, first: Day | None = None, last: Day | None = None) -> Inputs:
+def _inputs(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings,
+    first: Day | None = None,
+    last: Day | None = None,
+    materialize: bool = False,
+) -> Inputs:
     tables = load_tables(spark, tables_dir)
     if first is None:
-        return Inputs(tables, Scope(run_dates_between(spark, DEFAULT_RUN_DATE, DEFAULT_RUN_DATE)), settings)
-    return Inputs(tables, scope_between(spark, first, last), settings)
+        scope = Scope(run_dates_between(spark, DEFAULT_RUN_DATE, DEFAULT_RUN_DATE))
+    else:
+        scope = scope_between(spark, first, last)
+    return Inputs(tables, scope, settings, materialize)
 
 
 def _whole(spark: SparkSession, tables_dir: str, settings: Settings) -> Inputs:
@@ -100,8 +109,8 @@ def approx_active_workers(spark: SparkSession, tables_dir: str, settings: Settin
 # One run date ----------------------------------------------------------------------
 
 
-def _one(spark: SparkSession, tables_dir: str, run_date: Day, settings: Settings) -> Inputs:
-    return _inputs(spark, tables_dir, settings, run_date, run_date)
+def _one(spark: SparkSession, tables_dir: str, run_date: Day, settings: Settings, materialize: bool = False) -> Inputs:
+    return _inputs(spark, tables_dir, settings, run_date, run_date, materialize)
 
 
 def overall_adherence(
@@ -289,21 +298,21 @@ def general_report(
     spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The general leader's daily text."""
-    return reports.general_report(_one(spark, tables_dir, run_date, settings))
+    return reports.general_report(_one(spark, tables_dir, run_date, settings, materialize=True))
 
 
 def area_reports(
     spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One daily text per area with named workers."""
-    return reports.area_reports(_one(spark, tables_dir, run_date, settings))
+    return reports.area_reports(_one(spark, tables_dir, run_date, settings, materialize=True))
 
 
 def board_report(
     spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The Monday board text (no row on other days)."""
-    return reports.board_report(_one(spark, tables_dir, run_date, settings)).where(is_monday(F.col("run_date")))
+    return reports.board_report(_one(spark, tables_dir, run_date, settings, materialize=True)).where(is_monday(F.col("run_date")))
 
 
 def leader_phone_e164(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -350,7 +359,7 @@ def build_outbox(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The outbox of one run date, not written."""
-    return outbox.outbox(_one(spark, tables_dir, run_date, settings), board_only)
+    return outbox.outbox(_one(spark, tables_dir, run_date, settings, materialize=True), board_only)
 
 
 def daily_outbox(
@@ -390,7 +399,7 @@ def outbox_backfill(
     write one partition per run date, replacing only those dates; rerunning after
     a stop rewrites the same partitions. Returns the written range."""
     path = outbox_dir or new_folder(spark, "outbox")
-    inp = _inputs(spark, tables_dir, settings, first, last)
+    inp = _inputs(spark, tables_dir, settings, first, last, materialize=True)
     outbox.write_outbox(outbox.outbox(inp), path)
     lo, hi = [F.lit(d if isinstance(d, date) else date.fromisoformat(d)) for d in (first, last)]
     return _read_written(spark, path).where(F.col("run_date").between(lo, hi))
@@ -419,7 +428,7 @@ def _receipt_inputs(spark: SparkSession, tables_dir: str, settings: Settings) ->
     tables = load_tables(spark, tables_dir)
     receipts = tables.delivery_receipts
     dates = receipts.select("run_date").where(F.col("run_date").isNotNull()).distinct()
-    return Inputs(tables, scope_of(dates), settings), receipts
+    return Inputs(tables, scope_of(dates), settings, materialize=True), receipts
 
 
 def item_delivery_status(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -29,14 +29,22 @@ def _weighted(df: DataFrame, weight: str = "weight") -> DataFrame:
     return df.withColumn("done", F.col("done") * w).withColumn("planned", F.col("planned") * w).drop(weight)
 
 
-def with_area(daily: DataFrame, leader_areas: DataFrame, settings: Settings, keep_unmapped: bool) -> DataFrame:
+def with_area(
+    daily: DataFrame,
+    leader_areas: DataFrame,
+    settings: Settings,
+    keep_unmapped: bool,
+    mapping: DataFrame | None = None,
+) -> DataFrame:
     """Attach the area of each row's leader, exactly matched.
 
     A leader in two areas (or listed twice) counts once per row. With
     ``keep_unmapped`` a leader without a row lands in the unknown area; without
-    it such rows are dropped.
+    it such rows are dropped. ``mapping`` is a prepared ``area_mapping``.
     """
-    mapping = sized_broadcast(area_mapping(leader_areas, settings), settings)
+    if mapping is None:
+        mapping = area_mapping(leader_areas, settings)
+    mapping = sized_broadcast(mapping, settings)
     if keep_unmapped:
         joined = daily.join(mapping, "leader", "left").select(
             *[c for c in daily.columns],

@@ -38,9 +38,13 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
     return holidays.select(F.col("holiday").alias("visit_day")).where(F.col("visit_day").isNotNull()).distinct()
 
 
-def without_holidays(df: DataFrame, holidays: DataFrame, settings: Settings) -> DataFrame:
-    """Anti-join on ``visit_day`` against the holiday calendar."""
-    return df.join(sized_broadcast(holiday_days(holidays), settings), "visit_day", "left_anti")
+def without_holidays(
+    df: DataFrame, holidays: DataFrame, settings: Settings, days: DataFrame | None = None
+) -> DataFrame:
+    """Anti-join on ``visit_day`` against the holiday calendar (``days`` is a
+    prepared ``holiday_days``)."""
+    days = holiday_days(holidays) if days is None else days
+    return df.join(sized_broadcast(days, settings), "visit_day", "left_anti")
 
 
 def on_route_visits(visits: DataFrame, settings: Settings, bounds: Bounds | None = None) -> DataFrame:
@@ -76,6 +80,7 @@ def daily_counts(
     settings: Settings,
     keys: dict[str, Column] | None = None,
     bounds: Bounds | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Done and planned per ``visit_day`` and the given keys, over eligible rows.
 
@@ -88,22 +93,30 @@ def daily_counts(
         done_count(F.col("checkin_type"), settings).alias("done"),
         planned_count(F.col("visit_id")).alias("planned"),
     )
-    return without_holidays(grouped, holidays, settings)
+    return without_holidays(grouped, holidays, settings, days)
 
 
 def daily_team_counts(
-    visits: DataFrame, holidays: DataFrame, settings: Settings, bounds: Bounds | None = None
+    visits: DataFrame,
+    holidays: DataFrame,
+    settings: Settings,
+    bounds: Bounds | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Daily counts by leader and worker as stored; names are cleaned after this
     reduction, on far fewer rows than the fact table."""
     return daily_counts(
-        visits, holidays, settings, {"leader": F.col("leader"), "worker": F.col("worker")}, bounds
+        visits, holidays, settings, {"leader": F.col("leader"), "worker": F.col("worker")}, bounds, days
     )
 
 
 def daily_store_counts(
-    visits: DataFrame, holidays: DataFrame, settings: Settings, bounds: Bounds | None = None
+    visits: DataFrame,
+    holidays: DataFrame,
+    settings: Settings,
+    bounds: Bounds | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Daily counts by the customer code parsed from the store text."""
     code = customer_code(F.col("point_of_sale"), settings)
-    return daily_counts(visits, holidays, settings, {"customer_code": code}, bounds)
+    return daily_counts(visits, holidays, settings, {"customer_code": code}, bounds, days)

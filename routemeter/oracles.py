@@ -1,9 +1,21 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
-
-Each statement reads the input tables as views under their own names and is
-written the plain way (join, then aggregate), so that it checks the library's
-pre-aggregated plans independently."""
+"""Reference SQL for the queries that SQL can state, by query name."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from routemeter.plans import oracle_sql as q
+
+ORACLE_SQL: dict[str, str] = {
+    "eligible_visits": q.EXPECTED_ELIGIBLE_VISITS_SQL,
+    "overall_adherence": q.EXPECTED_OVERALL_ADHERENCE_SQL,
+    "area_adherence": q.EXPECTED_AREA_ADHERENCE_SQL,
+    "leader_worker_adherence": q.EXPECTED_LEADER_WORKER_ADHERENCE_SQL,
+    "area_worker_adherence": q.EXPECTED_AREA_WORKER_ADHERENCE_SQL,
+    "store_codes": q.EXPECTED_STORE_CODES_SQL,
+    "key_unit_adherence": q.EXPECTED_KEY_UNIT_ADHERENCE_SQL,
+    "daily_worker_counts": q.EXPECTED_DAILY_WORKER_COUNTS_SQL,
+    "daily_customer_counts": q.EXPECTED_DAILY_CUSTOMER_COUNTS_SQL,
+    "leader_phone_e164": q.EXPECTED_LEADER_PHONE_E164_SQL,
+    "leader_roster": q.EXPECTED_LEADER_ROSTER_SQL,
+    "checkin_type_profile": q.EXPECTED_CHECKIN_TYPE_PROFILE_SQL,
+    "off_route_values": q.EXPECTED_OFF_ROUTE_VALUES_SQL,
+}

@@ -24,9 +24,20 @@ def _rolled(inp: Inputs, daily: DataFrame, periods: tuple[str, ...], keys: list[
     return r.select("run_date", "period", *keys, *measure())
 
 
+def only(df: DataFrame, periods: tuple[str, ...]) -> DataFrame:
+    """Rows of the given periods from a table computed for all periods."""
+    if set(periods) == set(ALL_PERIODS):
+        return df
+    return df.where(F.col("period").isin(*periods))
+
+
 def overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
-    """run_date, period, start_date, end_date, done, planned, adherence_pct: one
-    row per period even without visits (0, 0, NULL)."""
+    """run_date, period, start_date, end_date, label, done, planned, adherence_pct:
+    one row per period even without visits (0, 0, NULL)."""
+    return only(inp.shared(("overall",), lambda: _overall(inp)), periods)
+
+
+def _overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
     p = inp.periods(periods)
     daily = inp.team.groupBy("visit_day").agg(F.sum("done").alias("done"), F.sum("planned").alias("planned"))
     r = rollup(daily, p, [], inp.settings, inp.scope.n_run_dates)
@@ -47,12 +58,13 @@ def area_daily(inp: Inputs, keep_unmapped: bool = True, with_worker: bool = Fals
     base = inp.team
     if with_worker:
         base = base.withColumn("worker", clean_name(F.col("worker")))
-    return with_area(base, inp.tables.leader_areas, inp.settings, keep_unmapped)
+    return with_area(base, inp.tables.leader_areas, inp.settings, keep_unmapped, inp.area_map)
 
 
 def by_area(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
     """run_date, period, area, measure; unmapped leaders under the unknown area."""
-    return _rolled(inp, area_daily(inp), periods, ["area"])
+    full = inp.shared(("area",), lambda: _rolled(inp, area_daily(inp), ALL_PERIODS, ["area"]))
+    return only(full, periods)
 
 
 def with_area_position(df: DataFrame) -> DataFrame:
@@ -91,11 +103,22 @@ def by_leader_worker(inp: Inputs, periods: tuple[str, ...] = ("day", "month")) -
 
 def by_area_worker(inp: Inputs, periods: tuple[str, ...] = ("day", "month")) -> DataFrame:
     """run_date, period, area, worker, measure; leaders without an area are left out."""
-    daily = area_daily(inp, keep_unmapped=False, with_worker=True)
-    return _rolled(inp, daily, periods, ["area", "worker"])
+    if "week" in periods:
+        daily = area_daily(inp, keep_unmapped=False, with_worker=True)
+        return _rolled(inp, daily, periods, ["area", "worker"])
+    short = ("day", "month")
+
+    def build() -> DataFrame:
+        return _rolled(inp, area_daily(inp, keep_unmapped=False, with_worker=True), short, ["area", "worker"])
+
+    full = inp.shared(("area_worker",), build)
+    return full if set(periods) == set(short) else full.where(F.col("period").isin(*periods))
 
 
 def area_has_workers(inp: Inputs) -> DataFrame:
     """run_date, area for areas with a named worker in the day or month period."""
-    aw = by_area_worker(inp, ("day", "month"))
-    return aw.where(F.col("worker").isNotNull()).select("run_date", "area").distinct()
+    def build() -> DataFrame:
+        aw = by_area_worker(inp, ("day", "month"))
+        return aw.where(F.col("worker").isNotNull()).select("run_date", "area").distinct()
+
+    return inp.shared(("staffed_areas",), build, keep=False)

@@ -36,7 +36,7 @@ def overall_daily(inp: Inputs) -> DataFrame:
 
 def area_months(inp: Inputs) -> DataFrame:
     """month, area, measure per calendar month of the visit day."""
-    daily = with_area(inp.team, inp.tables.leader_areas, inp.settings, keep_unmapped=True)
+    daily = with_area(inp.team, inp.tables.leader_areas, inp.settings, True, inp.area_map)
     monthly = _summed(daily.withColumn("month", F.trunc("visit_day", "month")), ["month", "area"])
     return monthly.select("month", "area", *measure())
 
@@ -44,7 +44,7 @@ def area_months(inp: Inputs) -> DataFrame:
 def area_worker_months(inp: Inputs) -> DataFrame:
     """month, area, worker, measure; leaders without an area are left out."""
     team = inp.team.withColumn("worker", clean_name(F.col("worker")))
-    daily = with_area(team, inp.tables.leader_areas, inp.settings, keep_unmapped=False)
+    daily = with_area(team, inp.tables.leader_areas, inp.settings, False, inp.area_map)
     monthly = _summed(daily.withColumn("month", F.trunc("visit_day", "month")), ["month", "area", "worker"])
     return monthly.select("month", "area", "worker", *measure())
 
@@ -54,7 +54,7 @@ def active_workers(inp: Inputs, relative_error: float = 0.01) -> DataFrame:
 
     HyperLogLog++ sketches merge map-side, so no (area, worker) list is shuffled."""
     team = inp.team.withColumn("worker", clean_name(F.col("worker"))).where(F.col("worker").isNotNull())
-    daily = with_area(team, inp.tables.leader_areas, inp.settings, keep_unmapped=False)
+    daily = with_area(team, inp.tables.leader_areas, inp.settings, False, inp.area_map)
     return daily.groupBy(F.trunc("visit_day", "month").alias("month"), "area").agg(
         F.approx_count_distinct("worker", relative_error).cast("long").alias("workers")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,7 @@ from routemeter.operators.periods import (
 )
 from routemeter.operators.visits import Bounds, daily_store_counts, daily_team_counts
 from routemeter.settings import DEFAULT_SETTINGS, Settings
+from routemeter.sources.storage import shared_dir
 from routemeter.sources.tables import Tables
 
 
@@ -52,21 +53,60 @@ def scope_of(run_dates: DataFrame) -> Scope:
 
 @dataclass
 class Inputs:
+    """Inputs of one plan.
+
+    ``shared`` builds a derived table once, so that every section reads the same
+    DataFrame. With ``materialize`` (for jobs with many sections, such as the
+    reports and the outbox) each shared table, all small aggregates, is written
+    once with a reliable ``checkpoint`` to the session's checkpoint folder: the
+    visit table is scanned once per base instead of once per section, later
+    sections plan over small leaves, and a lost executor does not send the job
+    back to the fact table.
+    """
+
     tables: Tables
     scope: Scope
     settings: Settings = field(default_factory=lambda: DEFAULT_SETTINGS)
+    materialize: bool = False
+    _memo: dict = field(default_factory=dict, repr=False)
 
     def periods(self, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
-        return period_table(self.scope.run_dates, periods)
-
-    @cached_property
+        return self.shared(("periods", periods), lambda: period_table(self.scope.run_dates, periods), keep=False)
+
+    def shared(self, key: tuple, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
+        if key not in self._memo:
+            df = build()
+            if self.materialize and keep:
+                shared_dir(df.sparkSession)
+                df = df.checkpoint(eager=True)
+            self._memo[key] = df
+        return self._memo[key]
+
+    @property
     def team(self) -> DataFrame:
         """visit_day, leader, worker (as stored), done, planned."""
         t = self.tables
-        return daily_team_counts(t.visits, t.holidays, self.settings, self.scope.bounds)
+        return self.shared(
+            ("team",), lambda: daily_team_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days)
+        )
 
-    @cached_property
+    @property
     def stores(self) -> DataFrame:
         """visit_day, customer_code, done, planned."""
         t = self.tables
-        return daily_store_counts(t.visits, t.holidays, self.settings, self.scope.bounds)
+        return self.shared(
+            ("stores",), lambda: daily_store_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days)
+        )
+
+    @property
+    def holiday_days(self) -> DataFrame:
+        from routemeter.operators.visits import holiday_days
+
+        return self.shared(("holiday_days",), lambda: holiday_days(self.tables.holidays), keep=False)
+
+    @property
+    def area_map(self) -> DataFrame:
+        """leader, area label, weight (see ``area_mapping``)."""
+        from routemeter.operators.dimensions import area_mapping
+
+        return self.shared(("area_map",), lambda: area_mapping(self.tables.leader_areas, self.settings), keep=False)

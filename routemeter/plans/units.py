@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemeter.functions.measures import measure
-from routemeter.operators.dimensions import chain_units, group_units, unit_mapping, with_unit
+from routemeter.operators.dimensions import chain_units, group_units, with_unit
 from routemeter.operators.periods import ALL_PERIODS, rollup
 from routemeter.operators.text import position
 from routemeter.plans.inputs import Inputs
@@ -23,6 +23,22 @@ def _rolled(inp: Inputs, daily: DataFrame, periods: tuple[str, ...], key: str) -
     return r.select("run_date", "period", key, *measure())
 
 
+def _branch(inp: Inputs, kind: str, names: tuple[str, ...]) -> DataFrame:
+    """run_date, period, unit, done, planned of one branch (groups or chains),
+    for all periods, shared by every section that reads it."""
+    s, t = inp.settings, inp.tables
+
+    def build() -> DataFrame:
+        if kind == "groups":
+            mapping = group_units(t.customer_groups, names)
+        else:
+            mapping = chain_units(t.customer_chains, t.chains, names, s)
+        daily = with_unit(inp.stores, mapping, s)
+        return rollup(daily, inp.periods(ALL_PERIODS), ["unit"], s, inp.scope.n_run_dates)
+
+    return inp.shared(("units", kind, names), build)
+
+
 def key_units(
     inp: Inputs,
     periods: tuple[str, ...] = ALL_PERIODS,
@@ -31,19 +47,28 @@ def key_units(
     groups: tuple[str, ...] | None = None,
     chains: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """run_date, period, unit, measure for the key groups and/or key chains."""
-    s, t = inp.settings, inp.tables
-    mapping = unit_mapping(
-        t.customer_groups,
-        t.customer_chains,
-        t.chains,
-        s,
-        s.key_groups if groups is None else groups,
-        s.key_chains if chains is None else chains,
-        use_groups,
-        use_chains,
-    )
-    return _rolled(inp, with_unit(inp.stores, mapping, s), periods, "unit")
+    """run_date, period, unit, measure for the key groups and/or key chains.
+
+    The branches are summed after a bag union: a visit counts once per matching
+    row in each branch, so twice in a name that is both a key group and a key chain."""
+    s = inp.settings
+    parts = []
+    if use_groups:
+        parts.append(_branch(inp, "groups", s.key_groups if groups is None else tuple(groups)))
+    if use_chains:
+        parts.append(_branch(inp, "chains", s.key_chains if chains is None else tuple(chains)))
+    if not parts:
+        parts.append(_branch(inp, "groups", ()))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    if len(parts) > 1:
+        union = union.groupBy("run_date", "period", "unit").agg(
+            F.sum("done").alias("done"), F.sum("planned").alias("planned")
+        )
+    if set(periods) != set(ALL_PERIODS):
+        union = union.where(F.col("period").isin(*periods))
+    return union.select("run_date", "period", "unit", *measure())
 
 
 def with_unit_position(df: DataFrame) -> DataFrame:
