@@ -39,8 +39,7 @@ def overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
 
 def _overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
     p = inp.periods(periods)
-    daily = inp.team.groupBy("visit_day").agg(F.sum("done").alias("done"), F.sum("planned").alias("planned"))
-    r = rollup(daily, p, [], inp.settings, inp.scope.n_run_dates)
+    r = rollup(inp.days, p, [], inp.settings, inp.scope.n_run_dates)
     joined = p.join(r, ["run_date", "period"], "left").select(
         "run_date",
         "period",
@@ -54,10 +53,11 @@ def _overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
 
 
 def area_daily(inp: Inputs, keep_unmapped: bool = True, with_worker: bool = False) -> DataFrame:
-    """Daily team counts with the area label of each leader."""
-    base = inp.team
+    """Daily counts with the area label of each leader (and the cleaned worker)."""
     if with_worker:
-        base = base.withColumn("worker", clean_name(F.col("worker")))
+        base = inp.team.withColumn("worker", clean_name(F.col("worker")))
+    else:
+        base = inp.leader_days
     return with_area(base, inp.tables.leader_areas, inp.settings, keep_unmapped, inp.area_map)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from routemeter.functions.measures import measure
 from routemeter.functions.names import clean_name
 from routemeter.operators.dimensions import with_area
-from routemeter.operators.visits import daily_counts
 from routemeter.plans.inputs import Inputs
 
 
@@ -29,14 +28,12 @@ def daily_customer_counts(inp: Inputs) -> DataFrame:
 
 def overall_daily(inp: Inputs) -> DataFrame:
     """visit_day, measure for every visit day with eligible rows."""
-    t = inp.tables
-    daily = daily_counts(t.visits, t.holidays, inp.settings, bounds=inp.scope.bounds)
-    return daily.select("visit_day", *measure())
+    return inp.days.select("visit_day", *measure())
 
 
 def area_months(inp: Inputs) -> DataFrame:
     """month, area, measure per calendar month of the visit day."""
-    daily = with_area(inp.team, inp.tables.leader_areas, inp.settings, True, inp.area_map)
+    daily = with_area(inp.leader_days, inp.tables.leader_areas, inp.settings, True, inp.area_map)
     monthly = _summed(daily.withColumn("month", F.trunc("visit_day", "month")), ["month", "area"])
     return monthly.select("month", "area", *measure())
 

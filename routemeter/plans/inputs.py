@@ -90,6 +90,34 @@ class Inputs:
             ("team",), lambda: daily_team_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days)
         )
 
+    def _coarser(self, key: str, keys: list[str]) -> DataFrame:
+        """Daily counts by fewer keys: summed from the shared team counts when those
+        are materialized, else counted from the visits reading only the needed columns."""
+        from pyspark.sql import functions as F
+
+        from routemeter.operators.visits import daily_counts
+
+        def build() -> DataFrame:
+            if self.materialize:
+                return self.team.groupBy("visit_day", *keys).agg(
+                    F.sum("done").alias("done"), F.sum("planned").alias("planned")
+                )
+            t = self.tables
+            cols = {k: F.col(k) for k in keys}
+            return daily_counts(t.visits, t.holidays, self.settings, cols, self.scope.bounds, self.holiday_days)
+
+        return self.shared((key,), build, keep=False)
+
+    @property
+    def leader_days(self) -> DataFrame:
+        """visit_day, leader (as stored), done, planned."""
+        return self._coarser("leader_days", ["leader"])
+
+    @property
+    def days(self) -> DataFrame:
+        """visit_day, done, planned."""
+        return self._coarser("days", [])
+
     @property
     def stores(self) -> DataFrame:
         """visit_day, customer_code, done, planned."""
