@@ -108,11 +108,13 @@ def rollup(
     keys: list[str],
     settings: Settings,
     n_run_dates: int | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Sum daily counts over the days of each period: run_date, period, keys,
-    done, planned. Only (period, key) pairs with at least one daily row appear."""
+    done, planned. Only (period, key) pairs with at least one daily row appear.
+    ``days`` is a prepared ``period_days(periods)``."""
     bound = None if n_run_dates is None else n_run_dates * len(ALL_PERIODS) * _MAX_PERIOD_DAYS
-    days = sized_broadcast(period_days(periods), settings, bound)
+    days = sized_broadcast(period_days(periods) if days is None else days, settings, bound)
     joined = daily.join(days, "visit_day")
     return joined.groupBy("run_date", "period", *keys).agg(
         F.sum("done").alias("done"), F.sum("planned").alias("planned")

@@ -120,3 +120,45 @@ def daily_store_counts(
     """Daily counts by the customer code parsed from the store text."""
     code = customer_code(F.col("point_of_sale"), settings)
     return daily_counts(visits, holidays, settings, {"customer_code": code}, bounds, days)
+
+
+TEAM_KEYS = ["leader", "worker"]
+STORE_KEYS = ["customer_code"]
+
+
+def daily_team_and_store_counts(
+    visits: DataFrame,
+    holidays: DataFrame,
+    settings: Settings,
+    bounds: Bounds | None = None,
+    days: DataFrame | None = None,
+) -> DataFrame:
+    """Both daily bases from one scan of the visits, as grouping sets.
+
+    Rows carry ``base``: 'team' rows are keyed by (visit_day, leader, worker),
+    'store' rows by (visit_day, customer_code). A job that needs both reads the
+    fact table once instead of twice; the rows are doubled only in memory,
+    before the map-side partial aggregation."""
+    v = on_route_visits(visits, settings, bounds).select(
+        "visit_day",
+        "leader",
+        "worker",
+        customer_code(F.col("point_of_sale"), settings).alias("customer_code"),
+        "checkin_type",
+        "visit_id",
+    )
+    sets = [["visit_day", *TEAM_KEYS], ["visit_day", *STORE_KEYS]]
+    grouped = v.groupingSets(sets, "visit_day", *TEAM_KEYS, *STORE_KEYS).agg(
+        F.grouping("customer_code").alias("is_team"),
+        done_count(F.col("checkin_type"), settings).alias("done"),
+        planned_count(F.col("visit_id")).alias("planned"),
+    )
+    labelled = grouped.select(
+        F.when(F.col("is_team") == 1, F.lit("team")).otherwise(F.lit("store")).alias("base"),
+        "visit_day",
+        *TEAM_KEYS,
+        *STORE_KEYS,
+        "done",
+        "planned",
+    )
+    return without_holidays(labelled, holidays, settings, days)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from routemeter.functions.measures import measure
 from routemeter.functions.names import clean_name
 from routemeter.operators.dimensions import with_area
-from routemeter.operators.periods import ALL_PERIODS, rollup
+from routemeter.operators.periods import ALL_PERIODS
 from routemeter.operators.text import position
 from routemeter.plans.inputs import Inputs
 
@@ -20,7 +20,7 @@ MEASURE = ["done", "planned", "adherence_pct"]
 
 
 def _rolled(inp: Inputs, daily: DataFrame, periods: tuple[str, ...], keys: list[str]) -> DataFrame:
-    r = rollup(daily, inp.periods(periods), keys, inp.settings, inp.scope.n_run_dates)
+    r = inp.rollup(daily, periods, keys)
     return r.select("run_date", "period", *keys, *measure())
 
 
@@ -39,7 +39,7 @@ def overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
 
 def _overall(inp: Inputs, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
     p = inp.periods(periods)
-    r = rollup(inp.days, p, [], inp.settings, inp.scope.n_run_dates)
+    r = inp.rollup(inp.days, periods, [])
     joined = p.join(r, ["run_date", "period"], "left").select(
         "run_date",
         "period",
@@ -76,7 +76,7 @@ def single_area(inp: Inputs, area: str, periods: tuple[str, ...] = ("day", "mont
     """run_date, period, area, measure for one area label; always one row per period."""
     daily = area_daily(inp).where(F.col("area") == F.lit(area))
     p = inp.periods(periods)
-    r = rollup(daily, p, [], inp.settings, inp.scope.n_run_dates)
+    r = inp.rollup(daily, periods, [])
     joined = p.join(r, ["run_date", "period"], "left").select(
         "run_date",
         "period",

@@ -12,6 +12,7 @@ from datetime import date
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routemeter.operators.periods import (
     ALL_PERIODS,
@@ -20,7 +21,14 @@ from routemeter.operators.periods import (
     run_dates_between,
     visit_bounds,
 )
-from routemeter.operators.visits import Bounds, daily_store_counts, daily_team_counts
+from routemeter.operators.visits import (
+    Bounds,
+    daily_counts,
+    daily_store_counts,
+    daily_team_and_store_counts,
+    daily_team_counts,
+    holiday_days,
+)
 from routemeter.settings import DEFAULT_SETTINGS, Settings
 from routemeter.sources.storage import shared_dir
 from routemeter.sources.tables import Tables
@@ -68,34 +76,71 @@ class Inputs:
     scope: Scope
     settings: Settings = field(default_factory=lambda: DEFAULT_SETTINGS)
     materialize: bool = False
+    # Shared tables written with a checkpoint when materializing: the daily bases
+    # and the figure tables that several sections read.
+    checkpointed: frozenset = frozenset({"bases", "overall", "area", "area_worker", "units"})
     _memo: dict = field(default_factory=dict, repr=False)
 
     def periods(self, periods: tuple[str, ...] = ALL_PERIODS) -> DataFrame:
         return self.shared(("periods", periods), lambda: period_table(self.scope.run_dates, periods), keep=False)
 
+    def rollup(self, daily: DataFrame, periods: tuple[str, ...], keys: list[str]) -> DataFrame:
+        """``operators.periods.rollup`` over this plan's run dates; the period table
+        and its days are shared, so their size is checked once."""
+        from routemeter.operators.periods import period_days, rollup
+
+        table = self.periods(periods)
+        days = self.shared(("period_days", periods), lambda: period_days(table), keep=False)
+        return rollup(daily, table, keys, self.settings, self.scope.n_run_dates, days)
+
     def shared(self, key: tuple, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
         if key not in self._memo:
             df = build()
-            if self.materialize and keep:
+            if self.materialize and keep and key[0] in self.checkpointed:
                 shared_dir(df.sparkSession)
                 df = df.checkpoint(eager=True)
             self._memo[key] = df
         return self._memo[key]
 
+    @property
+    def bases(self) -> DataFrame:
+        """Both daily bases from one scan (see ``daily_team_and_store_counts``)."""
+        t = self.tables
+        return self.shared(
+            ("bases",),
+            lambda: daily_team_and_store_counts(
+                t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days
+            ),
+        )
+
     @property
     def team(self) -> DataFrame:
         """visit_day, leader, worker (as stored), done, planned."""
+        if self.materialize:
+            return self.shared(("team",), lambda: self._from_bases("team", ["leader", "worker"]), keep=False)
         t = self.tables
         return self.shared(
-            ("team",), lambda: daily_team_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days)
+            ("team",),
+            lambda: daily_team_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days),
         )
 
+    @property
+    def stores(self) -> DataFrame:
+        """visit_day, customer_code, done, planned."""
+        if self.materialize:
+            return self.shared(("stores",), lambda: self._from_bases("store", ["customer_code"]), keep=False)
+        t = self.tables
+        return self.shared(
+            ("stores",),
+            lambda: daily_store_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days),
+        )
+
+    def _from_bases(self, base: str, keys: list[str]) -> DataFrame:
+        return self.bases.where(F.col("base") == base).select("visit_day", *keys, "done", "planned")
+
     def _coarser(self, key: str, keys: list[str]) -> DataFrame:
         """Daily counts by fewer keys: summed from the shared team counts when those
         are materialized, else counted from the visits reading only the needed columns."""
-        from pyspark.sql import functions as F
-
-        from routemeter.operators.visits import daily_counts
 
         def build() -> DataFrame:
             if self.materialize:
@@ -118,18 +163,8 @@ class Inputs:
         """visit_day, done, planned."""
         return self._coarser("days", [])
 
-    @property
-    def stores(self) -> DataFrame:
-        """visit_day, customer_code, done, planned."""
-        t = self.tables
-        return self.shared(
-            ("stores",), lambda: daily_store_counts(t.visits, t.holidays, self.settings, self.scope.bounds, self.holiday_days)
-        )
-
     @property
     def holiday_days(self) -> DataFrame:
-        from routemeter.operators.visits import holiday_days
-
         return self.shared(("holiday_days",), lambda: holiday_days(self.tables.holidays), keep=False)
 
     @property

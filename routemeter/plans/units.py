@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from routemeter.functions.measures import measure
 from routemeter.operators.dimensions import chain_units, group_units, with_unit
-from routemeter.operators.periods import ALL_PERIODS, rollup
+from routemeter.operators.periods import ALL_PERIODS
 from routemeter.operators.text import position
 from routemeter.plans.inputs import Inputs
 
 
 def _rolled(inp: Inputs, daily: DataFrame, periods: tuple[str, ...], key: str) -> DataFrame:
-    r = rollup(daily, inp.periods(periods), [key], inp.settings, inp.scope.n_run_dates)
+    r = inp.rollup(daily, periods, [key])
     return r.select("run_date", "period", key, *measure())
 
 
@@ -34,7 +34,7 @@ def _branch(inp: Inputs, kind: str, names: tuple[str, ...]) -> DataFrame:
         else:
             mapping = chain_units(t.customer_chains, t.chains, names, s)
         daily = with_unit(inp.stores, mapping, s)
-        return rollup(daily, inp.periods(ALL_PERIODS), ["unit"], s, inp.scope.n_run_dates)
+        return inp.rollup(daily, ALL_PERIODS, ["unit"])
 
     return inp.shared(("units", kind, names), build)
 

@@ -167,3 +167,13 @@ def test_delivery_matches_brute_force(spark, sf001):
         items = [s for s in status if s.run_date == d]
         expect = (len(items), sum(s.status == "sent" for s in items), sum(s.status == "failed" for s in items))
         assert summary[d] == expect, d
+
+
+def test_materialized_plans_equal_lazy_plans(spark, sf001):
+    from routemeter.plans.inputs import scope_between
+
+    tables = load_tables(spark, sf001)
+    for d in ["2026-11-23", "2026-11-24"]:
+        lazy = Inputs(tables, scope_between(spark, d), Settings())
+        kept = Inputs(tables, scope_between(spark, d), Settings(), materialize=True)
+        assert _bag(outbox.outbox(lazy)) == _bag(outbox.outbox(kept)), d
