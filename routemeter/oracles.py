@@ -18,4 +18,21 @@ ORACLE_SQL: dict[str, str] = {
     "leader_roster": q.EXPECTED_LEADER_ROSTER_SQL,
     "checkin_type_profile": q.EXPECTED_CHECKIN_TYPE_PROFILE_SQL,
     "off_route_values": q.EXPECTED_OFF_ROUTE_VALUES_SQL,
+    "single_area_adherence": q.EXPECTED_SINGLE_AREA_ADHERENCE_SQL,
+    "leader_adherence": q.EXPECTED_LEADER_ADHERENCE_SQL,
+    "key_group_adherence": q.EXPECTED_KEY_GROUP_ADHERENCE_SQL,
+    "key_chain_adherence": q.EXPECTED_KEY_CHAIN_ADHERENCE_SQL,
+    "group_adherence_all": q.EXPECTED_GROUP_ADHERENCE_ALL_SQL,
+    "chain_adherence_all": q.EXPECTED_CHAIN_ADHERENCE_ALL_SQL,
+    "customer_adherence": q.EXPECTED_CUSTOMER_ADHERENCE_SQL,
+    "overall_daily_history": q.EXPECTED_OVERALL_DAILY_HISTORY_SQL,
+    "area_month_adherence": q.EXPECTED_AREA_MONTH_ADHERENCE_SQL,
+    "worker_month_adherence": q.EXPECTED_WORKER_MONTH_ADHERENCE_SQL,
+    "holiday_visits": q.EXPECTED_HOLIDAY_VISITS_SQL,
+    "daily_visit_audit": q.EXPECTED_DAILY_VISIT_AUDIT_SQL,
+    "unmapped_leaders": q.EXPECTED_UNMAPPED_LEADERS_SQL,
+    "unparsed_store_codes": q.EXPECTED_UNPARSED_STORE_CODES_SQL,
+    "unknown_customer_codes": q.EXPECTED_UNKNOWN_CUSTOMER_CODES_SQL,
+    "repeated_visit_ids": q.EXPECTED_REPEATED_VISIT_IDS_SQL,
+    "leaders_in_several_areas": q.EXPECTED_LEADERS_IN_SEVERAL_AREAS_SQL,
 }

@@ -158,3 +158,168 @@ SELECT off_route, (off_route IS NULL OR lower(strip_accents(trim(off_route))) =
        CAST(count(*) AS BIGINT) AS n_rows
 FROM visits GROUP BY off_route
 """
+
+EXPECTED_SINGLE_AREA_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT ep.period, ep.is_done, ep.visit_id
+  FROM ep LEFT JOIN la ON la.leader = ep.leader
+  WHERE COALESCE(la.area, 'Não Identificada') = 'Grandes Redes'
+)
+SELECT p.period, 'Grandes Redes' AS area,
+       CAST(count(CASE WHEN a.is_done THEN 1 END) AS BIGINT) AS done,
+       CAST(count(a.visit_id) AS BIGINT) AS planned,
+       {PCT.format(d="count(CASE WHEN a.is_done THEN 1 END)", p="count(a.visit_id)")} AS adherence_pct
+FROM p LEFT JOIN a ON a.period = p.period
+WHERE p.period IN ('day', 'month')
+GROUP BY p.period
+"""
+
+EXPECTED_LEADER_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT ep.period, ep.leader, COALESCE(la.area, 'Não Identificada') AS area, ep.is_done, ep.visit_id
+  FROM ep LEFT JOIN la ON la.leader = ep.leader
+)
+SELECT period, leader, area, {MEASURE} FROM a GROUP BY period, leader, area
+"""
+
+EXPECTED_KEY_GROUP_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep),
+u AS (
+  SELECT g.group_name AS unit, c.period, c.is_done, c.visit_id
+  FROM c JOIN customer_groups g ON g.customer_code = c.customer_code
+  WHERE g.group_name IN ('Grupo Mandacaru', 'Grupo Tucunaré', 'Grupo Jatobá', 'Rede Tucano', 'Cliente Sem Cadastro')
+    AND c.period IN ('week', 'month')
+)
+SELECT period, unit, {MEASURE} FROM u GROUP BY period, unit
+"""
+
+EXPECTED_KEY_CHAIN_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep),
+u AS (
+  SELECT ch.chain_name AS unit, c.period, c.is_done, c.visit_id
+  FROM c JOIN customer_chains cc ON cc.customer_code = c.customer_code
+         JOIN chains ch ON ch.chain_code = cc.chain_code
+  WHERE ch.chain_name IN ('Rede Tucano', 'Rede Arara', 'Rede Carcará')
+)
+SELECT period, unit, {MEASURE} FROM u GROUP BY period, unit
+"""
+
+EXPECTED_GROUP_ADHERENCE_ALL_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep WHERE period = 'month'),
+u AS (
+  SELECT g.group_name, c.is_done, c.visit_id
+  FROM c JOIN customer_groups g ON g.customer_code = c.customer_code
+  WHERE g.group_name IS NOT NULL
+)
+SELECT group_name, {MEASURE} FROM u GROUP BY group_name
+"""
+
+EXPECTED_CHAIN_ADHERENCE_ALL_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep WHERE period = 'month'),
+u AS (
+  SELECT ch.chain_name, c.is_done, c.visit_id
+  FROM c JOIN customer_chains cc ON cc.customer_code = c.customer_code
+         JOIN chains ch ON ch.chain_code = cc.chain_code
+  WHERE ch.chain_name IS NOT NULL
+)
+SELECT chain_name, {MEASURE} FROM u GROUP BY chain_name
+"""
+
+EXPECTED_CUSTOMER_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+SELECT {STORE_CODE_SQL.format(c="point_of_sale")} AS customer_code, {MEASURE}
+FROM ep WHERE period = 'month' GROUP BY ALL
+"""
+
+EXPECTED_OVERALL_DAILY_HISTORY_SQL = ELIGIBLE_ROWS_SQL + f"""
+SELECT visit_day, {MEASURE} FROM e GROUP BY visit_day
+"""
+
+EXPECTED_AREA_MONTH_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT CAST(date_trunc('month', e.visit_day) AS DATE) AS month, COALESCE(la.area, 'Não Identificada') AS area,
+         e.is_done, e.visit_id
+  FROM e LEFT JOIN la ON la.leader = e.leader
+)
+SELECT month, area, {MEASURE} FROM a GROUP BY month, area
+"""
+
+EXPECTED_WORKER_MONTH_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT CAST(date_trunc('month', e.visit_day) AS DATE) AS month, la.area,
+         NULLIF(regexp_replace(e.worker, '^\\s+|\\s+$', '', 'g'), '') AS worker, e.is_done, e.visit_id
+  FROM e JOIN la ON la.leader = e.leader
+)
+SELECT month, area, worker, {MEASURE} FROM a GROUP BY month, area, worker
+"""
+
+EXPECTED_HOLIDAY_VISITS_SQL = """
+WITH on_route AS (
+  SELECT *, (off_route IS NULL OR lower(strip_accents(trim(off_route))) = 'nao') AS ok FROM visits
+)
+SELECT h.holiday, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(CASE WHEN ok THEN 1 END) AS BIGINT) AS on_route_rows,
+       CAST(count(CASE WHEN ok AND checkin_type IN ('Manual', 'Manual e GPS') THEN 1 END) AS BIGINT) AS done,
+       CAST(count(CASE WHEN ok AND visit_id IS NOT NULL THEN 1 END) AS BIGINT) AS planned
+FROM (SELECT DISTINCT holiday FROM holidays WHERE holiday IS NOT NULL) h
+JOIN on_route v ON CAST(v.visit_ts AS DATE) = h.holiday
+GROUP BY h.holiday
+"""
+
+EXPECTED_DAILY_VISIT_AUDIT_SQL = """
+WITH v AS (
+  SELECT *, CAST(visit_ts AS DATE) AS visit_day,
+         (off_route IS NULL OR lower(strip_accents(trim(off_route))) = 'nao') AS ok
+  FROM visits WHERE visit_ts IS NOT NULL
+), d AS (
+  SELECT visit_day, count(*) AS n_rows, count(CASE WHEN visit_id IS NULL THEN 1 END) AS null_ids,
+         count(CASE WHEN NOT ok THEN 1 END) AS off_route_rows, count(CASE WHEN ok THEN 1 END) AS eligible,
+         count(CASE WHEN ok AND checkin_type IN ('Manual', 'Manual e GPS') THEN 1 END) AS done,
+         count(CASE WHEN ok AND visit_id IS NOT NULL THEN 1 END) AS planned
+  FROM v GROUP BY visit_day
+)
+SELECT d.visit_day, CAST(n_rows AS BIGINT) AS n_rows, CAST(null_ids AS BIGINT) AS null_ids,
+       CAST(off_route_rows AS BIGINT) AS off_route_rows, h.holiday IS NOT NULL AS is_holiday,
+       CAST(CASE WHEN h.holiday IS NULL THEN eligible ELSE 0 END AS BIGINT) AS eligible,
+       CAST(CASE WHEN h.holiday IS NULL THEN done ELSE 0 END AS BIGINT) AS done,
+       CAST(CASE WHEN h.holiday IS NULL THEN planned ELSE 0 END AS BIGINT) AS planned
+FROM d LEFT JOIN (SELECT DISTINCT holiday FROM holidays) h ON h.holiday = d.visit_day
+"""
+
+EXPECTED_UNMAPPED_LEADERS_SQL = """
+SELECT leader, CAST(count(*) AS BIGINT) AS n_rows, min(CAST(visit_ts AS DATE)) AS first_day,
+       max(CAST(visit_ts AS DATE)) AS last_day
+FROM visits v
+WHERE NOT EXISTS (SELECT 1 FROM leader_areas a WHERE a.leader = v.leader)
+GROUP BY leader
+"""
+
+EXPECTED_UNPARSED_STORE_CODES_SQL = f"""
+SELECT point_of_sale, CAST(count(*) AS BIGINT) AS n_rows
+FROM visits
+WHERE {STORE_CODE_SQL.format(c="point_of_sale")} = 99999
+GROUP BY point_of_sale
+"""
+
+EXPECTED_UNKNOWN_CUSTOMER_CODES_SQL = f"""
+SELECT {STORE_CODE_SQL.format(c="point_of_sale")} AS customer_code, CAST(count(*) AS BIGINT) AS n_rows
+FROM visits
+GROUP BY ALL
+HAVING customer_code NOT IN (SELECT customer_code FROM customer_groups WHERE customer_code IS NOT NULL)
+   AND customer_code NOT IN (SELECT customer_code FROM customer_chains WHERE customer_code IS NOT NULL)
+"""
+
+EXPECTED_REPEATED_VISIT_IDS_SQL = """
+SELECT visit_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (visit_id, visit_ts, checkin_type, off_route, worker, leader, point_of_sale, synced_at))
+            AS BIGINT) AS n_versions,
+       min(synced_at) AS first_synced, max(synced_at) AS last_synced
+FROM visits WHERE visit_id IS NOT NULL
+GROUP BY visit_id HAVING count(*) >= 2
+"""
+
+EXPECTED_LEADERS_IN_SEVERAL_AREAS_SQL = """
+SELECT leader, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(DISTINCT area)) AS areas
+FROM (SELECT leader, COALESCE(NULLIF(regexp_replace(area, '^\\s+|\\s+$', '', 'g'), ''), 'Não Identificada') AS area
+      FROM leader_areas WHERE leader IS NOT NULL)
+GROUP BY leader HAVING count(DISTINCT area) >= 2
+"""
