@@ -357,9 +357,12 @@ def build_outbox(
     run_date: Day = DEFAULT_RUN_DATE,
     board_only: bool = False,
     settings: Settings = DEFAULT_SETTINGS,
+    test_phone: str | None = None,
 ) -> DataFrame:
-    """The outbox of one run date, not written."""
-    return outbox.outbox(_one(spark, tables_dir, run_date, settings, materialize=True), board_only)
+    """The outbox of one run date, not written; with ``test_phone`` every item
+    goes to that phone instead of the recipient's."""
+    box = outbox.outbox(_one(spark, tables_dir, run_date, settings, materialize=True), board_only)
+    return box if test_phone is None else outbox.redirected(box, test_phone)
 
 
 def daily_outbox(
@@ -368,12 +371,14 @@ def daily_outbox(
     run_date: Day = DEFAULT_RUN_DATE,
     outbox_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    test_phone: str | None = None,
 ) -> DataFrame:
     """The daily run: build the outbox of a run date, write it as that date's
     partition of ``outbox_dir`` (a fresh folder under the shared folder when not
-    given) and return the written partition."""
+    given) and return the written partition. ``test_phone`` redirects every item."""
     path = outbox_dir or new_folder(spark, "outbox")
-    outbox.write_outbox(build_outbox(spark, tables_dir, run_date, settings=settings), path)
+    box = build_outbox(spark, tables_dir, run_date, settings=settings, test_phone=test_phone)
+    outbox.write_outbox(box, path)
     day = F.lit(run_date if isinstance(run_date, date) else date.fromisoformat(run_date))
     return _read_written(spark, path).where(F.col("run_date") == day)
 

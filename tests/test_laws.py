@@ -177,3 +177,10 @@ def test_materialized_plans_equal_lazy_plans(spark, sf001):
         lazy = Inputs(tables, scope_between(spark, d), Settings())
         kept = Inputs(tables, scope_between(spark, d), Settings(), materialize=True)
         assert _bag(outbox.outbox(lazy)) == _bag(outbox.outbox(kept)), d
+
+
+def test_outbox_redirected_to_a_test_phone(spark, sf001):
+    box = jobs.build_outbox(spark, sf001, "2026-11-23", test_phone="+5500900000000").collect()
+    assert box and {r.phone for r in box} == {"+5500900000000"}
+    last = max(r.seq for r in box)
+    assert all(r.ends_phone_run == (r.seq == last) for r in box)
