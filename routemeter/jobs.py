@@ -544,9 +544,9 @@ def unknown_customer_codes(spark: SparkSession, tables_dir: str, settings: Setti
     return audits.unknown_customer_codes(t.visits, t.customer_groups, t.customer_chains, settings)
 
 
-def repeated_visit_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeated_visit_ids(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Visit ids on two or more rows: exact replays and re-sent versions."""
-    return audits.repeated_visit_ids(_tables(spark, tables_dir).visits)
+    return audits.repeated_visit_ids(_tables(spark, tables_dir).visits, settings)
 
 
 def holiday_visits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -23,14 +23,16 @@ Bounds = tuple[date, date]
 
 def in_bounds(visits: DataFrame, bounds: Bounds | None) -> DataFrame:
     """Keep visits with ``first <= visit_ts < last``; the literal range reaches the
-    Parquet scan as a pushed filter (and prunes a day-partitioned table)."""
+    Parquet scan as a pushed filter. On the landed table, partitioned by
+    ``visit_day``, the same range on the day prunes whole day folders."""
     if bounds is None:
         return visits
     lo, hi = bounds
     ts = F.col("visit_ts")
-    return visits.where(
-        (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
-    )
+    kept = visits.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    if "visit_day" in visits.columns:
+        kept = kept.where((F.col("visit_day") >= F.lit(lo)) & (F.col("visit_day") < F.lit(hi)))
+    return kept
 
 
 def holiday_days(holidays: DataFrame) -> DataFrame:

@@ -65,20 +65,28 @@ def unknown_customer_codes(
     return unknown.select("customer_code", F.col("n_rows").cast("long").alias("n_rows"))
 
 
-def repeated_visit_ids(visits: DataFrame) -> DataFrame:
+def repeated_visit_ids(visits: DataFrame, settings: Settings) -> DataFrame:
     """visit_id, n_rows, n_versions, first_synced, last_synced for ids on two or more rows.
 
-    Rows are first grouped on all columns (NULLs equal), which spreads a hot id
-    over many keys; the second grouping merges partial counts per id."""
+    A narrow count per id finds the repeated ids first; only their rows (a few
+    percent of the table) are then grouped on all columns (NULLs equal), which
+    spreads a hot id over its versions, and merged again per id. The repeated
+    ids reach the rows through a size-checked broadcast semi-join, so the wide
+    rows of the fact table are not shuffled."""
     cols = [f.name for f in VISITS.fields]
-    versions = visits.where(F.col("visit_id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    with_id = visits.where(F.col("visit_id").isNotNull())
+    repeated = (
+        with_id.groupBy("visit_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("visit_id")
+    )
+    rows = with_id.join(sized_broadcast(repeated, settings), "visit_id", "left_semi")
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("visit_id").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
         F.min("synced_at").alias("first_synced"),
         F.max("synced_at").alias("last_synced"),
     )
-    return per_id.where(F.col("n_rows") >= 2).select(
+    return per_id.select(
         "visit_id", F.col("n_rows").cast("long"), F.col("n_versions").cast("long"), "first_synced", "last_synced"
     )
 

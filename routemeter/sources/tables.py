@@ -30,6 +30,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_tables(spark: SparkSession, base_dir: str) -> Tables:
-    """Bind every input table found under ``base_dir`` (one Parquet dataset each)."""
-    return Tables(**{name: read_table(spark, base_dir, name) for name in TABLE_NAMES})
+def load_tables(spark: SparkSession, base_dir: str, landed_visits: str | None = None) -> Tables:
+    """Bind every input table found under ``base_dir`` (one Parquet dataset each).
+
+    ``landed_visits`` names the day-partitioned visit table written by
+    ``sources.landing.land_visits``; reading it instead lets run-date ranges
+    prune day folders."""
+    frames = {name: read_table(spark, base_dir, name) for name in TABLE_NAMES}
+    if landed_visits is not None:
+        from routemeter.sources.landing import read_landed
+
+        frames["visits"] = read_landed(spark, landed_visits)
+    return Tables(**frames)

@@ -184,3 +184,24 @@ def test_outbox_redirected_to_a_test_phone(spark, sf001):
     assert box and {r.phone for r in box} == {"+5500900000000"}
     last = max(r.seq for r in box)
     assert all(r.ends_phone_run == (r.seq == last) for r in box)
+
+
+def test_landed_table_gives_the_same_figures_and_prunes_days(spark, sf001):
+    from routemeter.plans import adherence
+    from routemeter.plans.inputs import scope_between
+    from routemeter.sources.landing import land_visits
+
+    folder = tempfile.mkdtemp(prefix="landed-test-")
+    land_visits(load_tables(spark, sf001).visits, folder)
+    landed = load_tables(spark, sf001, landed_visits=folder)
+    raw = load_tables(spark, sf001)
+    for tables in (landed, raw):
+        assert tables.visits.count() == raw.visits.count()
+    a = adherence.by_area(Inputs(landed, scope_between(spark, "2026-11-23"), Settings()))
+    b = adherence.by_area(Inputs(raw, scope_between(spark, "2026-11-23"), Settings()))
+    assert _bag(a) == _bag(b)
+    import re
+
+    from test_plans import plan_text
+
+    assert re.search(r"PartitionFilters: \[isnotnull\(visit_day#\d+\), \(visit_day#\d+ >= 2026-11-01\)", plan_text(a))
