@@ -28,3 +28,11 @@ def sized_broadcast(df: DataFrame, settings: Settings, max_rows: int | None = No
         small = df.limit(limit + 1).count() <= limit
         _checked[df] = small
     return F.broadcast(df) if small else df
+
+
+def known_small(df: DataFrame, max_rows: int, settings: Settings) -> DataFrame:
+    """Record a row bound proven from parameters (for example holiday dates
+    within a range of days), so later size checks of ``df`` need no count."""
+    if max_rows <= settings.broadcast_row_limit:
+        _checked[df] = True
+    return df

@@ -29,6 +29,7 @@ from routemeter.operators.visits import (
     daily_team_counts,
     holiday_days,
 )
+from routemeter.operators.broadcast import known_small
 from routemeter.settings import DEFAULT_SETTINGS, Settings
 from routemeter.sources.storage import shared_dir
 from routemeter.sources.tables import Tables
@@ -165,7 +166,17 @@ class Inputs:
 
     @property
     def holiday_days(self) -> DataFrame:
-        return self.shared(("holiday_days",), lambda: holiday_days(self.tables.holidays), keep=False)
+        """Distinct holiday dates; within a known visit-day range, only those in it."""
+
+        def build() -> DataFrame:
+            days = holiday_days(self.tables.holidays)
+            if self.scope.bounds is None:
+                return days
+            lo, hi = self.scope.bounds
+            in_range = days.where((F.col("visit_day") >= F.lit(lo)) & (F.col("visit_day") < F.lit(hi)))
+            return known_small(in_range, max((hi - lo).days, 0), self.settings)
+
+        return self.shared(("holiday_days",), build, keep=False)
 
     @property
     def area_map(self) -> DataFrame:

@@ -89,7 +89,7 @@ def _with_extra_rows(spark, tables: Tables) -> Tables:
     v = tables.visits
     off = v.withColumn("off_route", F.lit("Sim"))
     holiday = v.withColumn("visit_ts", F.lit("2026-11-20 10:00:00").cast("timestamp_ntz"))
-    return Tables(**{**tables.__dict__, "visits": v.unionByName(off).unionByName(holiday)})
+    return tables.replace(visits=v.unionByName(off).unionByName(holiday))
 
 
 def test_off_route_and_holiday_rows_change_nothing(spark, sf001):
@@ -105,7 +105,7 @@ def test_off_route_and_holiday_rows_change_nothing(spark, sf001):
 
 def test_repartitioning_changes_nothing(spark, sf001):
     tables = load_tables(spark, sf001)
-    shuffled = Tables(**{**tables.__dict__, "visits": tables.visits.repartition(13, "worker")})
+    shuffled = tables.replace(visits=tables.visits.repartition(13, "worker"))
     scope = Scope(run_dates_between(spark, "2026-11-23", "2026-11-23"))
     s = Settings()
     assert _bag(history.daily_worker_counts(Inputs(shuffled, scope, s))) == _bag(
