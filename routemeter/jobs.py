@@ -449,6 +449,13 @@ def delivery_summary(spark: SparkSession, tables_dir: str, settings: Settings =
     return delivery.summary(status, inp.scope.run_dates)
 
 
+def resend_outbox(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per receipt date, the failed and unconfirmed items as a renumbered outbox."""
+    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
+    box = outbox.outbox(inp)
+    return delivery.resend_items(box, delivery.item_status(box, receipts))
+
+
 # Ranges of run dates ------------------------------------------------------------------
 
 

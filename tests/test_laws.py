@@ -205,3 +205,20 @@ def test_landed_table_gives_the_same_figures_and_prunes_days(spark, sf001):
     from test_plans import plan_text
 
     assert re.search(r"PartitionFilters: \[isnotnull\(visit_day#\d+\), \(visit_day#\d+ >= 2026-11-01\)", plan_text(a))
+
+
+def test_resend_outbox_holds_exactly_the_unsent_items(spark, sf001):
+    status = {(r.run_date, r.seq): r.status for r in jobs.item_delivery_status(spark, sf001).collect()}
+    resend = jobs.resend_outbox(spark, sf001).collect()
+    assert {(r.run_date, r.original_seq) for r in resend} == {k for k, v in status.items() if v != "sent"}
+    by_date: dict = {}
+    for r in resend:
+        assert r.previous_status == status[(r.run_date, r.original_seq)]
+        by_date.setdefault(r.run_date, []).append(r)
+    for rows in by_date.values():
+        rows.sort(key=lambda r: r.seq)
+        assert [r.seq for r in rows] == list(range(1, len(rows) + 1))
+        assert [r.original_seq for r in rows] == sorted(r.original_seq for r in rows)
+        for a, b in zip(rows, rows[1:]):
+            assert a.ends_phone_run == (a.phone != b.phone)
+        assert rows[-1].ends_phone_run
