@@ -35,4 +35,11 @@ ORACLE_SQL: dict[str, str] = {
     "unknown_customer_codes": q.EXPECTED_UNKNOWN_CUSTOMER_CODES_SQL,
     "repeated_visit_ids": q.EXPECTED_REPEATED_VISIT_IDS_SQL,
     "leaders_in_several_areas": q.EXPECTED_LEADERS_IN_SEVERAL_AREAS_SQL,
+    "low_adherence_workers": q.EXPECTED_LOW_ADHERENCE_WORKERS_SQL,
+    "workers_in_several_areas": q.EXPECTED_WORKERS_IN_SEVERAL_AREAS_SQL,
+    "customers_in_several_groups": q.EXPECTED_CUSTOMERS_IN_SEVERAL_GROUPS_SQL,
+    "leaders_without_phone": q.EXPECTED_LEADERS_WITHOUT_PHONE_SQL,
+    "area_scorecard": q.EXPECTED_AREA_SCORECARD_SQL,
+    "worker_scorecard": q.EXPECTED_WORKER_SCORECARD_SQL,
+    "late_row_impact": q.EXPECTED_LATE_ROW_IMPACT_SQL,
 }

@@ -323,3 +323,116 @@ FROM (SELECT leader, COALESCE(NULLIF(regexp_replace(area, '^\\s+|\\s+$', '', 'g'
       FROM leader_areas WHERE leader IS NOT NULL)
 GROUP BY leader HAVING count(DISTINCT area) >= 2
 """
+
+_AREA_WORKER_MONTH = ELIGIBLE_ROWS_SQL + f"""
+, aw AS (
+  SELECT la.area, NULLIF(regexp_replace(ep.worker, '^\\s+|\\s+$', '', 'g'), '') AS worker, ep.is_done, ep.visit_id
+  FROM ep JOIN la ON la.leader = ep.leader
+  WHERE ep.period = 'month'
+), m AS (SELECT area, worker, {MEASURE} FROM aw GROUP BY area, worker)
+"""
+
+EXPECTED_LOW_ADHERENCE_WORKERS_SQL = _AREA_WORKER_MONTH + """
+SELECT area, worker, done, planned, adherence_pct FROM m
+WHERE worker IS NOT NULL AND planned > 0 AND adherence_pct < 70
+"""
+
+EXPECTED_WORKERS_IN_SEVERAL_AREAS_SQL = _AREA_WORKER_MONTH + """
+SELECT worker, CAST(count(*) AS BIGINT) AS n_areas, list_sort(list(area)) AS areas,
+       CAST(sum(planned) AS BIGINT) AS planned
+FROM m WHERE worker IS NOT NULL GROUP BY worker HAVING count(*) >= 2
+"""
+
+EXPECTED_CUSTOMERS_IN_SEVERAL_GROUPS_SQL = """
+WITH g AS (
+  SELECT customer_code, count(*) AS n, list_sort(list(DISTINCT group_name) FILTER (WHERE group_name IS NOT NULL)) AS names
+  FROM customer_groups GROUP BY customer_code
+), c AS (
+  SELECT customer_code, count(*) AS n, list_sort(list(DISTINCT chain_code) FILTER (WHERE chain_code IS NOT NULL)) AS codes
+  FROM customer_chains GROUP BY customer_code
+)
+SELECT COALESCE(g.customer_code, c.customer_code) AS customer_code,
+       CAST(COALESCE(g.n, 0) AS BIGINT) AS group_rows, CAST(COALESCE(c.n, 0) AS BIGINT) AS chain_rows,
+       COALESCE(g.names, []::VARCHAR[]) AS groups, COALESCE(c.codes, []::BIGINT[]) AS chains
+FROM g FULL JOIN c ON g.customer_code = c.customer_code
+WHERE COALESCE(g.n, 0) >= 2 OR COALESCE(c.n, 0) >= 2
+"""
+
+EXPECTED_LEADERS_WITHOUT_PHONE_SQL = f"""
+SELECT leader, area, phone, role FROM ({EXPECTED_LEADER_ROSTER_SQL}) WHERE phone_e164 = ''
+"""
+
+_SCORE_TEXT = """
+  CASE WHEN {p} IS NULL THEN '—' ELSE printf('%.1f', CAST({p} AS DOUBLE)) || '%' END"""
+_BANDED_TEXT = """
+  CASE WHEN {p} IS NULL THEN '—' ELSE printf('%.1f', CAST({p} AS DOUBLE)) || '% ' ||
+    CASE WHEN {p} < 70 THEN '❌' WHEN {p} < 90 THEN '🟡' ELSE '✅' END END"""
+
+EXPECTED_AREA_SCORECARD_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT ep.period, COALESCE(la.area, 'Não Identificada') AS area, ep.is_done, ep.visit_id
+  FROM ep LEFT JOIN la ON la.leader = ep.leader
+), f AS (SELECT period, area, {MEASURE} FROM a GROUP BY period, area),
+d AS (SELECT area, adherence_pct AS short_pct FROM f WHERE period = 'day'),
+m AS (SELECT area, adherence_pct AS month_pct FROM f WHERE period = 'month'),
+s AS (SELECT d.area, d.short_pct, m.month_pct FROM d LEFT JOIN m ON m.area = d.area)
+SELECT area, short_pct, month_pct,
+  {_SCORE_TEXT.format(p="short_pct")} AS short_text,
+  {_BANDED_TEXT.format(p="month_pct")} AS month_text,
+  CAST(row_number() OVER (ORDER BY
+    CASE lower(area) WHEN 'centro norte' THEN 1 WHEN 'filial' THEN 2 WHEN 'grandes redes' THEN 3
+                     WHEN 'trad' THEN 4 ELSE 10000 END,
+    lower(area) COLLATE C, area COLLATE C) AS INTEGER) AS position
+FROM s
+"""
+
+EXPECTED_WORKER_SCORECARD_SQL = ELIGIBLE_ROWS_SQL + f"""
+, aw AS (
+  SELECT ep.period, la.area, NULLIF(regexp_replace(ep.worker, '^\\s+|\\s+$', '', 'g'), '') AS worker,
+         ep.is_done, ep.visit_id
+  FROM ep JOIN la ON la.leader = ep.leader WHERE ep.period IN ('day', 'month')
+), f AS (SELECT period, area, worker, {MEASURE} FROM aw GROUP BY period, area, worker),
+d AS (SELECT area, worker, adherence_pct AS short_pct FROM f
+      WHERE period = 'day' AND planned > 0 AND worker IS NOT NULL),
+m AS (SELECT area, worker, adherence_pct AS month_pct FROM f WHERE period = 'month'),
+s AS (SELECT d.area, d.worker, d.short_pct, m.month_pct FROM d
+      LEFT JOIN m ON m.area = d.area AND m.worker = d.worker)
+SELECT area, worker, short_pct, month_pct,
+  {_SCORE_TEXT.format(p="short_pct")} AS short_text,
+  {_BANDED_TEXT.format(p="month_pct")} AS month_text,
+  CAST(row_number() OVER (PARTITION BY area ORDER BY lower(worker) COLLATE C, worker COLLATE C) AS INTEGER)
+    AS position
+FROM s
+"""
+
+EXPECTED_LATE_ROW_IMPACT_SQL = """
+WITH h AS (SELECT DISTINCT holiday FROM holidays WHERE holiday IS NOT NULL),
+r AS (
+  SELECT CAST(d AS DATE) AS run_date,
+         CAST(d AS DATE) - CASE WHEN isodow(d) = 1 THEN 2 ELSE 1 END AS reference_date
+  FROM generate_series(TIMESTAMP '2026-09-01', TIMESTAMP '2026-11-30', INTERVAL 1 DAY) t(d)
+  WHERE isodow(d) <> 7
+), e AS (
+  SELECT v.*, CAST(v.visit_ts AS DATE) AS visit_day,
+         COALESCE(v.checkin_type IN ('Manual', 'Manual e GPS'), FALSE) AS is_done
+  FROM visits v
+  WHERE v.visit_ts IS NOT NULL
+    AND (v.off_route IS NULL OR lower(strip_accents(trim(v.off_route))) = 'nao')
+    AND CAST(v.visit_ts AS DATE) NOT IN (SELECT holiday FROM h)
+), j AS (
+  SELECT r.run_date, r.reference_date,
+    count(CASE WHEN e.is_done AND e.synced_at < CAST(r.run_date AS TIMESTAMP) THEN 1 END) AS done_then,
+    count(CASE WHEN e.visit_id IS NOT NULL AND e.synced_at < CAST(r.run_date AS TIMESTAMP) THEN 1 END) AS planned_then,
+    count(CASE WHEN e.is_done THEN 1 END) AS done_now,
+    count(e.visit_id) AS planned_now,
+    count(CASE WHEN e.synced_at >= CAST(r.run_date AS TIMESTAMP) THEN 1 END) AS late_rows
+  FROM r LEFT JOIN e ON e.visit_day = r.reference_date
+  GROUP BY r.run_date, r.reference_date
+)
+SELECT run_date, reference_date, CAST(done_then AS BIGINT) AS done_then, CAST(planned_then AS BIGINT) AS planned_then,
+  CAST(CAST(CAST(done_then AS DOUBLE) / NULLIF(planned_then, 0) * 100 AS VARCHAR) AS DECIMAL(10,2)) AS pct_then,
+  CAST(done_now AS BIGINT) AS done_now, CAST(planned_now AS BIGINT) AS planned_now,
+  CAST(CAST(CAST(done_now AS DOUBLE) / NULLIF(planned_now, 0) * 100 AS VARCHAR) AS DECIMAL(10,2)) AS pct_now,
+  CAST(late_rows AS BIGINT) AS late_rows
+FROM j
+"""
