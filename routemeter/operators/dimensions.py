@@ -77,32 +77,6 @@ def chain_units(
     return pairs.groupBy("customer_code", F.col("chain_name").alias("unit")).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def unit_mapping(
-    customer_groups: DataFrame,
-    customer_chains: DataFrame,
-    chains: DataFrame,
-    settings: Settings,
-    groups: tuple[str, ...] | None,
-    chain_names: tuple[str, ...] | None,
-    use_groups: bool = True,
-    use_chains: bool = True,
-) -> DataFrame:
-    """Bag union of the group and chain branches, grouped by (customer_code, unit):
-    a visit counts once per matching row in each branch, so twice in a name that
-    is both a key group and a key chain."""
-    parts = []
-    if use_groups:
-        parts.append(group_units(customer_groups, groups))
-    if use_chains:
-        parts.append(chain_units(customer_chains, chains, chain_names, settings))
-    if not parts:
-        return group_units(customer_groups, ())
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("customer_code", "unit").agg(F.sum("weight").alias("weight"))
-
-
 def with_unit(daily_stores: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
     """Daily store counts joined to a unit mapping and weighted."""
     d = daily_stores.withColumn("customer_code", F.col("customer_code").cast("long"))
