@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemeter.functions.calendar import is_monday
-from routemeter.operators.periods import run_dates_between
+from routemeter.operators.periods import as_date, run_dates_between
 from routemeter.plans import adherence, audits, delivery, history, outbox, reports, roster, scorecards, units
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
 from routemeter.settings import (
@@ -154,18 +154,31 @@ def leader_adherence(
 
 
 def leader_worker_adherence(
-    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: Day = DEFAULT_RUN_DATE,
+    leader: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Each worker under each leader, day and month, without area mapping."""
+    """Each worker under each leader (or one leader), day and month, without area mapping."""
     a = adherence.by_leader_worker(_one(spark, tables_dir, run_date, settings))
+    if leader is not None:
+        a = a.where(F.col("leader") == F.lit(leader))
     return a.select("period", "leader", "worker", *M)
 
 
 def area_worker_adherence(
-    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: Day = DEFAULT_RUN_DATE,
+    area: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Each worker within each area, merged across the area's leaders, day and month."""
+    """Each worker within each area (or one area), merged across the area's leaders,
+    day and month."""
     a = adherence.by_area_worker(_one(spark, tables_dir, run_date, settings))
+    if area is not None:
+        a = a.where(F.col("area") == F.lit(area))
     return a.select("period", "area", "worker", *M)
 
 
@@ -379,7 +392,7 @@ def daily_outbox(
     path = outbox_dir or new_folder(spark, "outbox")
     box = build_outbox(spark, tables_dir, run_date, settings=settings, test_phone=test_phone)
     outbox.write_outbox(box, path)
-    day = F.lit(run_date if isinstance(run_date, date) else date.fromisoformat(run_date))
+    day = F.lit(as_date(run_date))
     return _read_written(spark, path).where(F.col("run_date") == day)
 
 
@@ -406,7 +419,7 @@ def outbox_backfill(
     path = outbox_dir or new_folder(spark, "outbox")
     inp = _inputs(spark, tables_dir, settings, first, last, materialize=True)
     outbox.write_outbox(outbox.outbox(inp), path)
-    lo, hi = [F.lit(d if isinstance(d, date) else date.fromisoformat(d)) for d in (first, last)]
+    lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
     return _read_written(spark, path).where(F.col("run_date").between(lo, hi))
 
 

@@ -31,7 +31,10 @@ _MAX_PERIOD_DAYS = 33
 
 
 def as_date(value: date | str) -> date:
-    return value if isinstance(value, date) else date.fromisoformat(value)
+    """A date, an ISO date text, or 'today' (the clock of the machine building the plan)."""
+    if isinstance(value, date):
+        return value
+    return date.today() if value == "today" else date.fromisoformat(value)
 
 
 def run_dates_between(spark: SparkSession, first: date | str, last: date | str) -> DataFrame:

@@ -199,3 +199,16 @@ def test_area_report_lists_only_workers_planned_on_the_day(spark):
     month_only = [visit(3, "2026-11-10", worker="Caio")]
     text = reports.area_reports(_inputs(spark, visits=month_only, leader_areas=la)).collect()[0].text
     assert text.endswith("👥 Colaboradores (ordem alfabética)\n\nSem colaboradores com visitas planejadas ontem.\n")
+
+
+def test_optional_leader_and_area_filters(spark):
+    from routemeter import jobs
+    from conftest import data_dir
+
+    d = data_dir("sf0.01")
+    all_rows = jobs.area_worker_adherence(spark, d).collect()
+    some = jobs.area_worker_adherence(spark, d, area="Trad").collect()
+    assert some and sorted(some) == sorted(r for r in all_rows if r.area == "Trad")
+    leader = next(r.leader for r in jobs.leader_worker_adherence(spark, d).collect() if r.leader)
+    one = jobs.leader_worker_adherence(spark, d, leader=leader).collect()
+    assert one and {r.leader for r in one} == {leader}
