@@ -208,7 +208,9 @@ def test_optional_leader_and_area_filters(spark):
     d = data_dir("sf0.01")
     all_rows = jobs.area_worker_adherence(spark, d).collect()
     some = jobs.area_worker_adherence(spark, d, area="Trad").collect()
-    assert some and sorted(some) == sorted(r for r in all_rows if r.area == "Trad")
+    from collections import Counter
+
+    assert some and Counter(some) == Counter(r for r in all_rows if r.area == "Trad")
     leader = next(r.leader for r in jobs.leader_worker_adherence(spark, d).collect() if r.leader)
     one = jobs.leader_worker_adherence(spark, d, leader=leader).collect()
     assert one and {r.leader for r in one} == {leader}
