@@ -56,8 +56,15 @@ def scope_between(spark: SparkSession, first: date | str, last: date | str | Non
 
 
 def scope_of(run_dates: DataFrame) -> Scope:
-    """Run dates taken from data (for example the dates of delivery receipts)."""
-    return Scope(run_dates.select("run_date").distinct())
+    """Run dates taken from data (for example the dates of delivery receipts).
+
+    One scalar aggregate gives their first and last date, from which the visit-day
+    range (pushed to the scan) and a bound on the number of run dates follow."""
+    dates = run_dates.select("run_date").where(F.col("run_date").isNotNull()).distinct()
+    first, last = dates.agg(F.min("run_date"), F.max("run_date")).first()
+    if first is None:
+        return Scope(dates, (date(1970, 1, 1), date(1970, 1, 1)), 0)
+    return Scope(dates, visit_bounds(first, last), (last - first).days + 1)
 
 
 @dataclass
