@@ -42,4 +42,5 @@ ORACLE_SQL: dict[str, str] = {
     "area_scorecard": q.EXPECTED_AREA_SCORECARD_SQL,
     "worker_scorecard": q.EXPECTED_WORKER_SCORECARD_SQL,
     "late_row_impact": q.EXPECTED_LATE_ROW_IMPACT_SQL,
+    "recipients": q.EXPECTED_RECIPIENTS_SQL,
 }

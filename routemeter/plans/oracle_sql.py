@@ -436,3 +436,30 @@ SELECT run_date, reference_date, CAST(done_then AS BIGINT) AS done_then, CAST(pl
   CAST(late_rows AS BIGINT) AS late_rows
 FROM j
 """
+
+# Recipients of Monday 2026-11-23: every general and board roster row, and one row
+# per trimmed area-leader name whose area has a named worker in the day or month.
+EXPECTED_RECIPIENTS_SQL = _AREA_WORKER_MONTH.replace("WHERE ep.period = 'month'", "WHERE ep.period IN ('day', 'month')") + f"""
+, roster AS ({EXPECTED_LEADER_ROSTER_SQL}),
+staffed AS (SELECT DISTINCT area FROM m WHERE worker IS NOT NULL),
+area_rows AS (
+  SELECT regexp_replace(leader, '^\\s+|\\s+$', '', 'g') AS recipient,
+         COALESCE(NULLIF(regexp_replace(area, '^\\s+|\\s+$', '', 'g'), ''), 'Não Identificada') AS area_label,
+         phone_e164,
+         row_number() OVER (PARTITION BY regexp_replace(leader, '^\\s+|\\s+$', '', 'g')
+                            ORDER BY area COLLATE C ASC NULLS LAST, phone COLLATE C ASC NULLS LAST) AS rank
+  FROM roster
+  WHERE role = 'area' AND regexp_replace(leader, '^\\s+|\\s+$', '', 'g') <> ''
+)
+SELECT 'lider_merchan' AS kind,
+       COALESCE(NULLIF(regexp_replace(leader, '^\\s+|\\s+$', '', 'g'), ''), 'Líder Merchan') AS recipient,
+       CAST(NULL AS VARCHAR) AS area, phone_e164 AS phone
+FROM roster WHERE role = 'general'
+UNION ALL
+SELECT 'diretoria', COALESCE(NULLIF(regexp_replace(leader, '^\\s+|\\s+$', '', 'g'), ''), 'Diretoria'),
+       CAST(NULL AS VARCHAR), phone_e164
+FROM roster WHERE role = 'board'
+UNION ALL
+SELECT 'lider_area', recipient, area_label, phone_e164
+FROM area_rows WHERE rank = 1 AND area_label IN (SELECT area FROM staffed)
+"""
