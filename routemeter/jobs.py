@@ -7,7 +7,7 @@ under the session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -412,15 +412,42 @@ def outbox_backfill(
     last: Day = DEFAULT_LAST_RUN_DATE,
     outbox_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    chunk_days: int | None = None,
+    resume: bool = False,
 ) -> DataFrame:
-    """Recompute the outbox of every run date in ``[first, last]`` in one job and
-    write one partition per run date, replacing only those dates; rerunning after
-    a stop rewrites the same partitions. Returns the written range."""
+    """Recompute the outbox of every run date in ``[first, last]`` and write one
+    partition per run date, replacing only those dates. Returns the written range.
+
+    By default the range is one job: a stop commits nothing and a rerun rewrites
+    the same partitions. With ``chunk_days`` each chunk of run dates is its own
+    job and commits on its own; with ``resume`` a rerun skips the run dates that
+    already have a partition, so it completes the range where it stopped."""
     path = outbox_dir or new_folder(spark, "outbox")
-    inp = _inputs(spark, tables_dir, settings, first, last, materialize=True)
-    outbox.write_outbox(outbox.outbox(inp), path)
-    lo, hi = F.lit(as_date(first)), F.lit(as_date(last))
-    return _read_written(spark, path).where(F.col("run_date").between(lo, hi))
+    lo, hi = as_date(first), as_date(last)
+    done = _written_dates(spark, path) if resume else set()
+    for start, end in _chunks(lo, hi, chunk_days):
+        if resume and all(d in done or d.weekday() == 6 for d in _days(start, end)):
+            continue
+        inp = _inputs(spark, tables_dir, settings, start, end, materialize=True)
+        outbox.write_outbox(outbox.outbox(inp), path)
+    return _read_written(spark, path).where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
+
+
+def _days(start: date, end: date) -> list[date]:
+    return [start + timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def _chunks(lo: date, hi: date, size: int | None) -> list[tuple[date, date]]:
+    if not size:
+        return [(lo, hi)]
+    days = _days(lo, hi)
+    return [(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
+
+
+def _written_dates(spark: SparkSession, path: str) -> set[date]:
+    """Run dates that already have a partition under ``path`` (one row per date)."""
+    written = _read_written(spark, path).select("run_date").distinct()
+    return {r.run_date for r in written.collect()}
 
 
 def board_only_outbox(

@@ -222,3 +222,15 @@ def test_resend_outbox_holds_exactly_the_unsent_items(spark, sf001):
         for a, b in zip(rows, rows[1:]):
             assert a.ends_phone_run == (a.phone != b.phone)
         assert rows[-1].ends_phone_run
+
+
+def test_chunked_backfill_resumes_after_a_stop(spark, sf001):
+    whole = tempfile.mkdtemp(prefix="outbox-whole-")
+    stopped = tempfile.mkdtemp(prefix="outbox-stopped-")
+    expected = _bag(jobs.outbox_backfill(spark, sf001, "2026-11-18", "2026-11-25", outbox_dir=whole))
+    # a run that stopped after its first chunk
+    jobs.outbox_backfill(spark, sf001, "2026-11-18", "2026-11-20", outbox_dir=stopped, chunk_days=3)
+    resumed = jobs.outbox_backfill(
+        spark, sf001, "2026-11-18", "2026-11-25", outbox_dir=stopped, chunk_days=3, resume=True
+    )
+    assert _bag(resumed) == expected
