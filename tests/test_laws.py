@@ -234,3 +234,11 @@ def test_chunked_backfill_resumes_after_a_stop(spark, sf001):
         spark, sf001, "2026-11-18", "2026-11-25", outbox_dir=stopped, chunk_days=3, resume=True
     )
     assert _bag(resumed) == expected
+
+
+def test_visits_load_round_trip_and_rerun_replaces(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    visits = load_tables(spark, sf001).visits
+    expected = _bag(visits.withColumn("visit_day", F.to_date("visit_ts")))
+    assert _bag(jobs.visits_load(spark, sf001, table_dir=folder)) == expected
+    assert _bag(jobs.visits_load(spark, sf001, table_dir=folder)) == expected

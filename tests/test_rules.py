@@ -214,3 +214,16 @@ def test_optional_leader_and_area_filters(spark):
     leader = next(r.leader for r in jobs.leader_worker_adherence(spark, d).collect() if r.leader)
     one = jobs.leader_worker_adherence(spark, d, leader=leader).collect()
     assert one and {r.leader for r in one} == {leader}
+
+
+def test_area_leader_without_named_workers_is_skipped(spark):
+    v = [visit(1, DAY, leader="A1", worker="Ana"), visit(2, DAY, leader="A2", worker="  ")]
+    la = [("A1", "Trad"), ("A2", "Filial"), ("A3", "Atacado"), ("G1", "Merchan")]
+    lp = [("A2", "000014")]
+    inp = _inputs(spark, visits=v, leader_areas=la, leader_phones=lp)
+    skipped = sorted((r.recipient, r.area, r.phone) for r in roster.skipped_area_leaders(inp).collect())
+    assert skipped == [("A2", "Filial", "+000014"), ("A3", "Atacado", "")]
+    got = sorted((r.kind, r.recipient) for r in roster.recipients(inp).collect())
+    assert got == [("lider_area", "A1"), ("lider_merchan", "G1")]
+    sunday = _inputs(spark, "2026-11-22", visits=v, leader_areas=la, leader_phones=lp)
+    assert roster.skipped_area_leaders(sunday).count() == 0
