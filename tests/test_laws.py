@@ -242,3 +242,16 @@ def test_visits_load_round_trip_and_rerun_replaces(spark, sf001):
     expected = _bag(visits.withColumn("visit_day", F.to_date("visit_ts")))
     assert _bag(jobs.visits_load(spark, sf001, table_dir=folder)) == expected
     assert _bag(jobs.visits_load(spark, sf001, table_dir=folder)) == expected
+
+
+def test_areas_sum_to_the_total_when_each_leader_has_one_area(spark, sf001):
+    from routemeter.plans import adherence
+    from routemeter.plans.inputs import scope_between
+
+    tables = load_tables(spark, sf001)
+    leaders = tables.visits.select("leader").where(F.col("leader").isNotNull()).distinct()
+    one_area = leaders.select("leader", F.concat(F.lit("Area "), (F.abs(F.hash("leader")) % 5).cast("string")).alias("area"))
+    inp = Inputs(tables.replace(leader_areas=one_area), scope_between(spark, "2026-11-23"), Settings())
+    areas = adherence.by_area(inp).groupBy("period").agg(F.sum("done").alias("d"), F.sum("planned").alias("p"))
+    total = adherence.overall(inp).select("period", F.col("done").alias("d"), F.col("planned").alias("p"))
+    assert _bag(areas) == _bag(total)
