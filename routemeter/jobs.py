@@ -96,6 +96,11 @@ def area_month_adherence(spark: SparkSession, tables_dir: str, settings: Setting
     return history.area_months(_whole(spark, tables_dir, settings))
 
 
+def leader_month_adherence(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Adherence of every leader's own team, by the leader's area, in every calendar month."""
+    return history.leader_months(_whole(spark, tables_dir, settings))
+
+
 def worker_month_adherence(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Adherence of every worker within each area in every calendar month."""
     return history.area_worker_months(_whole(spark, tables_dir, settings))

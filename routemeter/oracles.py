@@ -43,4 +43,5 @@ ORACLE_SQL: dict[str, str] = {
     "worker_scorecard": q.EXPECTED_WORKER_SCORECARD_SQL,
     "late_row_impact": q.EXPECTED_LATE_ROW_IMPACT_SQL,
     "recipients": q.EXPECTED_RECIPIENTS_SQL,
+    "leader_month_adherence": q.EXPECTED_LEADER_MONTH_ADHERENCE_SQL,
 }

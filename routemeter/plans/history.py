@@ -38,6 +38,14 @@ def area_months(inp: Inputs) -> DataFrame:
     return monthly.select("month", "area", *measure())
 
 
+def leader_months(inp: Inputs) -> DataFrame:
+    """month, leader (as stored), area, measure per calendar month; unmapped leaders
+    under the unknown area, a leader in two areas once per area."""
+    daily = with_area(inp.leader_days, inp.tables.leader_areas, inp.settings, True, inp.area_map)
+    monthly = _summed(daily.withColumn("month", F.trunc("visit_day", "month")), ["month", "leader", "area"])
+    return monthly.select("month", "leader", "area", *measure())
+
+
 def area_worker_months(inp: Inputs) -> DataFrame:
     """month, area, worker, measure; leaders without an area are left out."""
     team = inp.team.withColumn("worker", clean_name(F.col("worker")))

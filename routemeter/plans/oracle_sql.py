@@ -463,3 +463,12 @@ UNION ALL
 SELECT 'lider_area', recipient, area_label, phone_e164
 FROM area_rows WHERE rank = 1 AND area_label IN (SELECT area FROM staffed)
 """
+
+EXPECTED_LEADER_MONTH_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
+, a AS (
+  SELECT CAST(date_trunc('month', e.visit_day) AS DATE) AS month, e.leader,
+         COALESCE(la.area, 'Não Identificada') AS area, e.is_done, e.visit_id
+  FROM e LEFT JOIN la ON la.leader = e.leader
+)
+SELECT month, leader, area, {MEASURE} FROM a GROUP BY month, leader, area
+"""
