@@ -36,7 +36,8 @@ def with_area(
     keep_unmapped: bool,
     mapping: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach the area of each row's leader, exactly matched.
+    """Attach the area of each row's leader, matched exactly (or under the
+    configured name collation).
 
     A leader in two areas (or listed twice) counts once per row. With
     ``keep_unmapped`` a leader without a row lands in the unknown area; without
@@ -45,17 +46,28 @@ def with_area(
     if mapping is None:
         mapping = area_mapping(leader_areas, settings)
     mapping = sized_broadcast(mapping, settings)
+    how = "left" if keep_unmapped else "inner"
+    joined = join_on_leader(daily, mapping, how, settings)
     if keep_unmapped:
-        joined = daily.join(mapping, "leader", "left").select(
+        joined = joined.select(
             *[c for c in daily.columns],
             F.coalesce(F.col("area"), F.lit(settings.unknown_area)).alias("area"),
             F.coalesce(F.col("weight"), F.lit(1)).alias("weight"),
         )
-    else:
-        joined = daily.join(mapping, "leader", "inner")
     return _weighted(joined)
 
 
+def join_on_leader(left: DataFrame, right: DataFrame, how: str, settings: Settings) -> DataFrame:
+    """Join on the leader name: exactly, or under ``settings.name_collation``.
+    The result keeps the left side's leader column."""
+    if settings.name_collation is None:
+        return left.join(right, "leader", how)
+    c = settings.name_collation
+    r = right.withColumnRenamed("leader", "_right_leader")
+    cond = F.collate(left["leader"], c) == F.collate(r["_right_leader"], c)
+    return left.join(r, cond, how).drop("_right_leader")
+
+
 def group_units(customer_groups: DataFrame, names: tuple[str, ...] | None) -> DataFrame:
     """customer_code, unit (group name as stored), weight; only ``names`` when given."""
     g = customer_groups.where(F.col("customer_code").isNotNull() & F.col("group_name").isNotNull())

@@ -46,6 +46,10 @@ class Settings:
     # Preview settings of the dry-run view.
     test_phone: str = "+5500900000000"
     preview_chars: int = 400
+    # Collation for matching leader names across tables; None compares them exactly.
+    # "UTF8_LCASE_RTRIM" ignores case and trailing spaces, as a case-insensitive
+    # source database would.
+    name_collation: str | None = None
     # Largest row count of a side that may be broadcast to every executor.
     broadcast_row_limit: int = 2_000_000
 

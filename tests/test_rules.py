@@ -227,3 +227,16 @@ def test_area_leader_without_named_workers_is_skipped(spark):
     assert got == [("lider_area", "A1"), ("lider_merchan", "G1")]
     sunday = _inputs(spark, "2026-11-22", visits=v, leader_areas=la, leader_phones=lp)
     assert roster.skipped_area_leaders(sunday).count() == 0
+
+
+def test_optional_case_insensitive_leader_matching(spark):
+    v = [visit(1, DAY, leader="ANA "), visit(2, DAY, leader="Ana")]
+    la = [("Ana", "Trad")]
+    lp = [("ana", "000014")]
+    exact = _fig(adherence.by_area(_inputs(spark, visits=v, leader_areas=la), ("day",)), "area")
+    assert exact == {("Trad",): (1, 1, Decimal("100.00")), ("Não Identificada",): (1, 1, Decimal("100.00"))}
+    loose = Settings(name_collation="UTF8_LCASE_RTRIM")
+    inp = _inputs(spark, settings=loose, visits=v, leader_areas=la, leader_phones=lp)
+    assert _fig(adherence.by_area(inp, ("day",)), "area") == {("Trad",): (2, 2, Decimal("100.00"))}
+    phones = [r.phone for r in roster.leader_roster(inp.tables.leader_areas, inp.tables.leader_phones, loose).collect()]
+    assert phones == ["000014"]
