@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from routemeter.functions.calendar import is_monday
 from routemeter.operators.periods import as_date, run_dates_between
+from routemeter.operators.visits import eligible_visits as eligible_rows
 from routemeter.plans import adherence, audits, delivery, history, outbox, reports, roster, scorecards, units
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
 from routemeter.settings import (
@@ -52,7 +53,8 @@ def _inputs(
 
 
 def _whole(spark: SparkSession, tables_dir: str, settings: Settings) -> Inputs:
-    """Inputs over the whole visit table, with no run-date range."""
+    """Inputs over the whole visit table: no visit-day range is applied (the
+    run dates, unused by whole-table views, are the default one)."""
     return _inputs(spark, tables_dir, settings)
 
 
@@ -65,10 +67,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 def eligible_visits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Visit rows that count towards adherence, with visit_day, is_done and is_planned."""
-    from routemeter.operators.visits import eligible_visits as rows
-
     t = _tables(spark, tables_dir)
-    return rows(t.visits, t.holidays, settings)
+    return eligible_rows(t.visits, t.holidays, settings)
 
 
 def store_codes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
