@@ -494,6 +494,13 @@ def delivery_summary(spark: SparkSession, tables_dir: str, settings: Settings =
     return delivery.summary(status, inp.scope.run_dates)
 
 
+def part_delivery_status(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per message part of every receipt date: received, ok, and whether it was
+    attempted (no earlier part of its item failed)."""
+    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
+    return delivery.part_status(outbox.outbox(inp), receipts)
+
+
 def resend_outbox(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per receipt date, the failed and unconfirmed items as a renumbered outbox."""
     inp, receipts = _receipt_inputs(spark, tables_dir, settings)

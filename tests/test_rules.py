@@ -240,3 +240,32 @@ def test_optional_case_insensitive_leader_matching(spark):
     assert _fig(adherence.by_area(inp, ("day",)), "area") == {("Trad",): (2, 2, Decimal("100.00"))}
     phones = [r.phone for r in roster.leader_roster(inp.tables.leader_areas, inp.tables.leader_phones, loose).collect()]
     assert phones == ["000014"]
+
+
+def test_parts_after_a_failure_are_not_attempted(spark):
+    from routemeter.plans import delivery
+
+    # a made-up outbox with one three-part item and one two-part item
+    box = spark.createDataFrame(
+        [(D(2026, 11, 23), 1, ["a", "b", "c"]), (D(2026, 11, 23), 2, ["x", "y"])],
+        "run_date date, seq int, messages array<string>",
+    ).selectExpr("run_date", "seq", "'lider_area' AS kind", "'R' AS recipient", "'' AS phone", "messages")
+    receipts = spark.createDataFrame(
+        [
+            (D(2026, 11, 23), 1, 1, True, None),
+            (D(2026, 11, 23), 1, 2, False, None),
+            (D(2026, 11, 23), 1, 2, False, None),
+            (D(2026, 11, 23), 2, 2, True, None),
+        ],
+        "run_date date, seq int, part_no int, ok boolean, sent_at timestamp_ntz",
+    )
+    got = sorted(
+        (r.seq, r.part_no, r.received, r.ok, r.attempted) for r in delivery.part_status(box, receipts).collect()
+    )
+    assert got == [
+        (1, 1, True, True, True),
+        (1, 2, True, False, True),
+        (1, 3, False, None, False),
+        (2, 1, False, None, True),
+        (2, 2, True, True, True),
+    ]
