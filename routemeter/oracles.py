@@ -44,4 +44,6 @@ ORACLE_SQL: dict[str, str] = {
     "late_row_impact": q.EXPECTED_LATE_ROW_IMPACT_SQL,
     "recipients": q.EXPECTED_RECIPIENTS_SQL,
     "leader_month_adherence": q.EXPECTED_LEADER_MONTH_ADHERENCE_SQL,
+    "board_area_scorecard": q.EXPECTED_BOARD_AREA_SCORECARD_SQL,
+    "unit_scorecard": q.EXPECTED_UNIT_SCORECARD_SQL,
 }

@@ -472,3 +472,30 @@ EXPECTED_LEADER_MONTH_ADHERENCE_SQL = ELIGIBLE_ROWS_SQL + f"""
 )
 SELECT month, leader, area, {MEASURE} FROM a GROUP BY month, leader, area
 """
+
+EXPECTED_BOARD_AREA_SCORECARD_SQL = EXPECTED_AREA_SCORECARD_SQL.replace(
+    "d AS (SELECT area, adherence_pct AS short_pct FROM f WHERE period = 'day')",
+    "d AS (SELECT area, adherence_pct AS short_pct FROM f WHERE period = 'week')",
+)
+
+EXPECTED_UNIT_SCORECARD_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep),
+u AS (
+  SELECT g.group_name AS unit, c.period, c.is_done, c.visit_id
+  FROM c JOIN customer_groups g ON g.customer_code = c.customer_code
+  WHERE g.group_name IN ('Grupo Mandacaru', 'Grupo Tucunaré', 'Grupo Jatobá', 'Rede Tucano', 'Cliente Sem Cadastro')
+  UNION ALL
+  SELECT ch.chain_name, c.period, c.is_done, c.visit_id
+  FROM c JOIN customer_chains cc ON cc.customer_code = c.customer_code
+         JOIN chains ch ON ch.chain_code = cc.chain_code
+  WHERE ch.chain_name IN ('Rede Tucano', 'Rede Arara', 'Rede Carcará')
+), f AS (SELECT period, unit, {MEASURE} FROM u GROUP BY period, unit),
+d AS (SELECT unit, adherence_pct AS short_pct FROM f WHERE period = 'day'),
+m AS (SELECT unit, adherence_pct AS month_pct FROM f WHERE period = 'month'),
+s AS (SELECT COALESCE(d.unit, m.unit) AS unit, d.short_pct, m.month_pct FROM d FULL JOIN m ON m.unit = d.unit)
+SELECT unit, short_pct, month_pct,
+  {_SCORE_TEXT.format(p="short_pct")} AS short_text,
+  {_BANDED_TEXT.format(p="month_pct")} AS month_text,
+  CAST(row_number() OVER (ORDER BY unit COLLATE C) AS INTEGER) AS position
+FROM s
+"""
