@@ -46,4 +46,5 @@ ORACLE_SQL: dict[str, str] = {
     "leader_month_adherence": q.EXPECTED_LEADER_MONTH_ADHERENCE_SQL,
     "board_area_scorecard": q.EXPECTED_BOARD_AREA_SCORECARD_SQL,
     "unit_scorecard": q.EXPECTED_UNIT_SCORECARD_SQL,
+    "board_unit_scorecard": q.EXPECTED_BOARD_UNIT_SCORECARD_SQL,
 }

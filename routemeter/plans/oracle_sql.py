@@ -499,3 +499,20 @@ SELECT unit, short_pct, month_pct,
   CAST(row_number() OVER (ORDER BY unit COLLATE C) AS INTEGER) AS position
 FROM s
 """
+
+EXPECTED_BOARD_UNIT_SCORECARD_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (SELECT ep.*, {STORE_CODE_SQL.format(c="ep.point_of_sale")} AS customer_code FROM ep),
+u AS (
+  SELECT g.group_name AS unit, c.period, c.is_done, c.visit_id
+  FROM c JOIN customer_groups g ON g.customer_code = c.customer_code
+  WHERE g.group_name IN ('Grupo Mandacaru', 'Grupo Tucunaré', 'Grupo Jatobá', 'Rede Tucano', 'Cliente Sem Cadastro')
+), f AS (SELECT period, unit, {MEASURE} FROM u GROUP BY period, unit),
+w AS (SELECT unit, adherence_pct AS short_pct FROM f WHERE period = 'week'),
+m AS (SELECT unit, adherence_pct AS month_pct FROM f WHERE period = 'month'),
+s AS (SELECT COALESCE(w.unit, m.unit) AS unit, w.short_pct, m.month_pct FROM w FULL JOIN m ON m.unit = w.unit)
+SELECT unit, short_pct, month_pct,
+  {_SCORE_TEXT.format(p="short_pct")} AS short_text,
+  {_BANDED_TEXT.format(p="month_pct")} AS month_text,
+  CAST(row_number() OVER (ORDER BY unit COLLATE C) AS INTEGER) AS position
+FROM s
+"""
