@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemeter.llm.samples import is_held_out, sample_texts
-from routemeter.llm.word_chains import CHAIN, WordModel, chain_places, find_words, text_pieces, train
+from routemeter.llm.word_chains import CHAIN, WordModel, chain_places, find_all_words, find_words, text_pieces, train
 
 UNKNOWN = "und"
 PER_LANGUAGE = 250
@@ -30,7 +30,7 @@ def fit_language_model(docs: DataFrame, per_language: int = PER_LANGUAGE, max_ch
     labels = list(texts)
     strings = [t for k in labels for t in texts[k]]
     language = np.repeat(np.arange(len(labels)), [len(texts[k]) for k in labels])
-    words = find_words(strings)
+    words = find_all_words(strings)
     if not len(words):
         return WordModel(labels, np.zeros((1 << 18, len(labels)), np.float32), np.zeros(len(labels), np.float32), np.zeros((len(labels),) * 2, np.float32))
     chain, place, count = chain_places(words.string)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from routemeter.llm.languages import keep_rows
 from routemeter.llm.samples import is_held_out, sample_texts
-from routemeter.llm.word_chains import CHAIN, PREFIXES, Words, WordModel, chain_places, find_words, text_pieces, train
+from routemeter.llm.word_chains import CHAIN, PREFIXES, Words, WordModel, chain_places, find_all_words, find_words, text_pieces, train
 
-PER_LABEL = 2500
+PER_LABEL = 1200
 MAX_TRAINING_CHARS = 10_000
 EVIDENCE = 9.0
 MIN_RATIO = 10.0
@@ -88,9 +88,9 @@ def fit_toxicity_model(rows: DataFrame, per_label: int = PER_LABEL, max_chars: i
     texts = sample_texts(rows, "toxic", per_label, max_chars)
     strings = texts.get(0, []) + texts.get(1, [])
     toxic = np.arange(len(strings)) >= len(texts.get(0, []))
-    unlike = unlike_texts(find_words(strings), len(strings))
+    unlike = unlike_texts(find_all_words(strings), len(strings))
     strings, toxic = [t for t, k in zip(strings, unlike, strict=True) if k], toxic[unlike]
-    words = find_words(strings)
+    words = find_all_words(strings)
     tokens = toxic_tokens(words, toxic)
     if not tokens.any():
         blank = WordModel([0, 1], np.zeros((1 << 18, 2), np.float32), np.array([8, -8], np.float32), np.zeros((2, 2), np.float32))
@@ -102,7 +102,16 @@ def fit_toxicity_model(rows: DataFrame, per_label: int = PER_LABEL, max_chars: i
     random = np.random.default_rng(5)
     useful = truth.any(1) | (random.random(count) < max(0.05, min(1.0, 8000 / count)))
     model = train(words, chains[useful], truth[useful], [0, 1])
-    return ToxicityModel(model, *_curve(np.bincount(words.string, model.marginals(words)[:, 1] ** 2, len(strings)), toxic))
+    return ToxicityModel(model, *_curve(_toxic_words(strings, model), toxic))
+
+
+def _toxic_words(texts: list[str | None], model: WordModel) -> np.ndarray:
+    """Per text: the count of its toxic words, each by its squared marginal."""
+    counted = np.zeros(len(texts))
+    for strings, rows, _ in text_pieces(texts):
+        words = find_words(strings)
+        counted += np.bincount(np.array(rows)[words.string], model.marginals(words)[:, 1] ** 2, len(texts))
+    return counted
 
 
 def _curve(toxic_words: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

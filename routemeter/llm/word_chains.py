@@ -12,7 +12,7 @@ steps work on arrays that hold many chains at once."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cache
 
 import numpy as np
@@ -122,6 +122,19 @@ def find_words(strings: list[str]) -> Words:
     return Words(string, start - base, end - base, (stacked >> shift).astype(np.int32), stacked, (span(at, at + 3, 50) >> shift).astype(np.int32), gram_word)
 
 
+def find_all_words(texts: list[str]) -> Words:
+    """``find_words`` piece by piece, for many texts that are kept in memory."""
+    parts, seen = [], 0
+    for strings, rows, _ in text_pieces(texts):
+        part = find_words(strings)
+        part.string = np.array(rows, np.int32)[part.string]
+        part.gram_word = (part.gram_word + seen).astype(np.int32)
+        seen += len(part)
+        parts.append(part)
+    parts = parts or [find_words([])]
+    return Words(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Words)))
+
+
 def chain_places(string: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """For each word: its chain and its place there; and the number of chains."""
     if not len(string):
