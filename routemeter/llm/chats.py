@@ -21,6 +21,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routemeter.llm.batches import small_batches
+
 START, END = "<s>", "</s>"
 LEARNED_ROLE = "assistant"
 
@@ -117,7 +119,7 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     texts, and the length and hash of the assistant texts under the learned spans."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for rendered, learned in zip(batch.column("rendered").to_pylist(), batch.column("learned").to_pylist(), strict=True):
                 turns = read_back(rendered)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemeter.llm.batches import small_batches
 from routemeter.llm.samples import is_held_out, sample_texts
 from routemeter.llm.word_chains import CHAIN, WordModel, chain_places, find_all_words, find_words, text_pieces, train
 
@@ -82,7 +83,7 @@ def label_languages(docs: DataFrame, model: WordModel) -> DataFrame:
     Only ``text`` is looked at. Repeated rows are labelled each; other columns are ignored."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names, scores, switches = document_languages(batch.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores), pa.array(switches)], ["doc_id", "lang_pred", "score", "n_switches"])
 
@@ -94,7 +95,7 @@ def keep_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -
     """The rows of ``docs``, with all their columns, whose ``text`` passes ``keep``."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(keep(batch.column("text").to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

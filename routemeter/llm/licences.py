@@ -16,6 +16,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from routemeter.llm.batches import small_batches
+
 #: Notice phrases that are counted, and their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: More notice phrases, which add labels only.
@@ -134,7 +136,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     fields = [("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())]
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [scan(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([f[n] for f in found], k) for n, k in fields)], ["doc_id", *(n for n, _ in fields)])
 

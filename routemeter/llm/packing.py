@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from routemeter.llm.batches import small_batches
 from routemeter.sources.storage import shared_dir
 
 CAPACITY = 2048
@@ -31,7 +32,7 @@ END_ID = 0
 #: Open sequences with less free space than this at the end of a task stay as they are.
 WORTH_FILLING = 32
 PIECES_PER_TASK = 4000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 #: Texts in which a full stop or comma is not a token of its own, or that need care as a
 #: whole: separators that are no white space to the tokenizer, special tokens, sigma.
@@ -122,7 +123,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, wit
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 raw = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routemeter.llm.batches import small_batches
 from routemeter.llm.word_chains import _powers, text_pieces
 
 CELLS = 64
@@ -111,7 +112,7 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     rest = [c for c in docs.columns if c not in columns]
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = [pa.array(fingerprints(batch.column(c).to_pylist()), pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *prints], [*rest, *columns.values()])
 

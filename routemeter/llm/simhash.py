@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routemeter.llm.batches import small_batches
 from routemeter.llm.components import connected_components
 from routemeter.sources.storage import shared_dir
 
@@ -57,7 +58,7 @@ def with_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, the hash of the ``text`` and its ``bits`` (a signed long) of every row."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = b"".join(fingerprint(x.as_py(), words) for x in batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(np.frombuffer(prints, ">i8").astype(np.int64))], ["doc_id", "text_hash", "bits"])
 

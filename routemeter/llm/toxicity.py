@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemeter.llm.batches import small_batches
 from routemeter.llm.languages import keep_rows
 from routemeter.llm.samples import is_held_out, sample_texts
 from routemeter.llm.word_chains import CHAIN, PREFIXES, Words, WordModel, chain_places, find_all_words, find_words, text_pieces, train
@@ -83,9 +84,9 @@ def toxic_tokens(words: Words, toxic: np.ndarray) -> np.ndarray:
     return found & toxic[words.string]
 
 
-def fit_toxicity_model(rows: DataFrame, per_label: int = PER_LABEL, max_chars: int = MAX_TRAINING_CHARS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of a bounded sample of labelled rows."""
-    texts = sample_texts(rows, "toxic", per_label, max_chars)
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL, max_chars: int = MAX_TRAINING_CHARS) -> ToxicityModel:
+    """Learn from a bounded sample of ``docs`` with ``labels`` (doc_id, toxic: 0 or 1)."""
+    texts = sample_texts(docs, "toxic", per_label, max_chars, labels)
     strings = texts.get(0, []) + texts.get(1, [])
     toxic = np.arange(len(strings)) >= len(texts.get(0, []))
     unlike = unlike_texts(find_all_words(strings), len(strings))
@@ -157,7 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores, spans = find_toxicity(batch.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(spans, span)], ["doc_id", "score", "spans"])
 
@@ -166,10 +167,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return slim.mapInArrow(score, f"doc_id {kind}, score double, spans array<struct<start: long, end: long, probability: double>>")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the labelled documents that are not held out."""
-    known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``toxic`` of the labels that are not held out, one for each id."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
+    return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def keep_civil(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -179,5 +180,5 @@ def keep_civil(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The toxicity of every document, learned from labels that are not held out."""
-    scored = score_toxicity(docs, fit_toxicity_model(labelled_texts(docs, labels)))
+    scored = score_toxicity(docs, fit_toxicity_model(docs, known_labels(labels)))
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

@@ -7,7 +7,7 @@ import numpy as np
 from odd_rows import documents, empty, sentence, texts
 
 from routemeter.llm.languages import document_language_labels, fit_language_model, keep_known_languages, language_runs
-from routemeter.llm.toxicity import document_toxicity, find_toxicity, fit_toxicity_model, keep_civil, labelled_texts
+from routemeter.llm.toxicity import document_toxicity, find_toxicity, fit_toxicity_model, keep_civil, known_labels
 from routemeter.llm.word_chains import find_words, forward_backward, text_pieces
 
 
@@ -71,7 +71,7 @@ def test_toxicity(spark):
     assert len(found) == len(rows) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found)
     held = [r for r in found if r.held_out and r.doc_id is not None and r.doc_id < 600]
     assert len(held) > 80 and sum(r.predicted == (r.doc_id % 5 == 0) for r in held) >= 0.97 * len(held)
-    model = fit_toxicity_model(labelled_texts(docs, marks))
+    model = fit_toxicity_model(docs, known_labels(marks))
     text = "the green zorpfing house"
     scores, spans = find_toxicity([text, None], model)
     assert scores[0] > 0.5 > scores[1] and [text[s["start"] : s["end"]] for s in spans[0]] == ["zorpfing"]
