@@ -13,14 +13,14 @@ from routemeter.llm.mixing import in_stream_order
 from routemeter.llm.packing import pack_documents
 from routemeter.llm.samples import is_held_out
 from routemeter.llm.simhash import drop_near_duplicates
-from routemeter.llm.toxicity import fit_toxicity_model, keep_civil, labelled_texts
+from routemeter.llm.toxicity import fit_toxicity_model, keep_civil, known_labels
 from routemeter.sources.storage import new_folder
 
 
 def civil(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without toxic language."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    return keep_civil(docs, fit_toxicity_model(labelled_texts(docs, labels)))
+    return keep_civil(docs, fit_toxicity_model(docs, known_labels(labels)))
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
