@@ -101,7 +101,7 @@ def keep_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -
     return docs.mapInArrow(kept, docs.schema)
 
 
-def keep_known_languages(docs: DataFrame, model: WordModel, min_share: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: WordModel, min_share: float = 0.3) -> DataFrame:
     """The documents that have a language: at least ``min_share`` of their words are
     expected to be in it. Texts without letters go."""
 
