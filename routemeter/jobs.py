@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from routemeter.functions.calendar import is_monday
-from routemeter.operators.periods import as_date, run_dates_between
+from routemeter.operators.periods import as_date, date_range, run_dates_between, single_run_date
 from routemeter.operators.visits import eligible_visits as eligible_rows
 from routemeter.plans import adherence, audits, delivery, history, outbox, reports, roster, scorecards, units
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
@@ -28,7 +30,7 @@ from routemeter.sources.landing import land_visits, read_landed
 from routemeter.sources.schemas import LANDED_VISITS
 from routemeter.sources.storage import new_folder
 from routemeter.sources.tables import Tables, load_tables
-from routemeter.streaming.day_adherence import day_area_counts, start_day_adherence
+from routemeter.streaming.day_adherence import DAY_ADHERENCE, day_area_counts, start_day_adherence
 from routemeter.streaming.ingest import start_ingest, visit_stream
 
 Day = date | str
@@ -396,18 +398,23 @@ def daily_outbox(
     given) and return the written partition. ``test_phone`` redirects every item."""
     path = outbox_dir or new_folder(spark, "outbox")
     box = build_outbox(spark, tables_dir, run_date, settings=settings, test_phone=test_phone)
-    outbox.write_outbox(box, path)
+    outbox.write_outbox(box, path, single_run_date(spark, run_date))
     day = F.lit(as_date(run_date))
     return _read_written(spark, path).where(F.col("run_date") == day)
 
 
 def _read_written(spark: SparkSession, path: str) -> DataFrame:
+    return _read_if_written(spark, path, outbox.OUTBOX).where("seq is not null")
+
+
+def _read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or a typed empty one if nothing was ever written there."""
     try:
-        return outbox.read_outbox(spark, path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], outbox.OUTBOX)
+        return spark.createDataFrame([], schema)
 
 
 def outbox_backfill(
@@ -428,13 +435,13 @@ def outbox_backfill(
     job and commits on its own; with ``resume`` a rerun skips the run dates that
     already have a partition, so it completes the range where it stopped."""
     path = outbox_dir or new_folder(spark, "outbox")
-    lo, hi = as_date(first), as_date(last)
+    lo, hi = date_range(first, last)
     done = _written_dates(spark, path) if resume else set()
     for start, end in _chunks(lo, hi, chunk_days):
         if resume and all(d in done or d.weekday() == 6 for d in _days(start, end)):
             continue
         inp = _inputs(spark, tables_dir, settings, start, end, materialize=True)
-        outbox.write_outbox(outbox.outbox(inp), path)
+        outbox.write_outbox(outbox.outbox(inp), path, run_dates_between(spark, start, end))
     return _read_written(spark, path).where(F.col("run_date").between(F.lit(lo), F.lit(hi)))
 
 
@@ -651,6 +658,12 @@ def visits_load(spark: SparkSession, tables_dir: str, table_dir: str | None = No
     return read_landed(spark, path)
 
 
+def _visit_files(tables_dir: str) -> str:
+    """A pattern for the visit table, since a stream reads a pattern alike whether it
+    matches one file or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/visits.parque[t]"
+
+
 def streaming_visit_ingest(
     spark: SparkSession, tables_dir: str, table_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -658,9 +671,9 @@ def streaming_visit_ingest(
     return the table."""
     path = table_dir or new_folder(spark, "visits-stream")
     ckpt = checkpoint or new_folder(spark, "visits-stream-checkpoint")
-    stream = visit_stream(spark, tables_dir, "visits.parquet")
+    stream = visit_stream(spark, _visit_files(tables_dir))
     start_ingest(stream, path, ckpt).awaitTermination()
-    return spark.read.schema(LANDED_VISITS).parquet(path).select(*[f.name for f in LANDED_VISITS.fields])
+    return _read_if_written(spark, path, LANDED_VISITS)
 
 
 def streaming_day_adherence(
@@ -675,7 +688,7 @@ def streaming_day_adherence(
     t = _tables(spark, tables_dir)
     path = results_dir or new_folder(spark, "day-adherence")
     ckpt = checkpoint or new_folder(spark, "day-adherence-checkpoint")
-    stream = visit_stream(spark, tables_dir, "visits.parquet")
+    stream = visit_stream(spark, _visit_files(tables_dir))
     counts = day_area_counts(stream, t.holidays, t.leader_areas, settings)
     start_day_adherence(counts, path, ckpt).awaitTermination()
-    return spark.read.parquet(path)
+    return _read_if_written(spark, path, DAY_ADHERENCE)

@@ -37,9 +37,17 @@ def as_date(value: date | str) -> date:
     return date.today() if value == "today" else date.fromisoformat(value)
 
 
+def date_range(first: date | str, last: date | str) -> tuple[date, date]:
+    """Both ends as dates; a range that ends before it begins is an error."""
+    first, last = as_date(first), as_date(last)
+    if first > last:
+        raise ValueError(f"the first date, {first}, is after the last, {last}")
+    return first, last
+
+
 def run_dates_between(spark: SparkSession, first: date | str, last: date | str) -> DataFrame:
     """One row per calendar day from ``first`` to ``last``, both included."""
-    first, last = as_date(first), as_date(last)
+    first, last = date_range(first, last)
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("run_date")
     )
@@ -56,7 +64,7 @@ def _reference(d: date) -> date:
 def visit_bounds(first: date | str, last: date | str) -> tuple[date, date]:
     """Smallest ``[lo, hi)`` of visit days that the periods of the run dates in
     ``[first, last]`` can touch; used as a literal filter for scan pruning."""
-    first, last = as_date(first), as_date(last)
+    first, last = date_range(first, last)
     lo, hi = None, None
     d = first
     while d <= last:
@@ -67,8 +75,6 @@ def visit_bounds(first: date | str, last: date | str) -> tuple[date, date]:
         lo = start if lo is None else min(lo, start)
         hi = end if hi is None else max(hi, end)
         d += timedelta(days=1)
-    if lo is None:
-        return first, first
     return lo, hi
 
 

@@ -16,13 +16,14 @@ def land_visits(visits: DataFrame, path: str, max_records_per_file: int = 5_000_
     """Write every visit row, unchanged, to ``path`` partitioned by ``visit_day``;
     a rerun replaces the table instead of appending to it.
 
-    Rows are sorted by day inside each task rather than shuffled by day: the
-    source is stored in sync order, so a task touches few days, and a hot day is
-    written by many tasks instead of one."""
+    Rows are rebalanced by day, so that the number of files follows the size of the
+    data: small days share a task, and a hot day is split over several."""
     (
         with_visit_day(visits)
+        .hint("rebalance", F.col("visit_day"))
         .sortWithinPartitions("visit_day")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("visit_day")
         .parquet(path)

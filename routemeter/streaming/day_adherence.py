@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from routemeter.functions.measures import measure
 from routemeter.functions.predicates import is_done, on_route
@@ -14,6 +15,18 @@ from routemeter.operators.visits import holiday_days
 from routemeter.settings import Settings
 
 
+#: The columns of the results table.
+DAY_ADHERENCE = StructType(
+    [
+        StructField("visit_day", DateType()),
+        StructField("area", StringType()),
+        StructField("done", LongType()),
+        StructField("planned", LongType()),
+        StructField("adherence_pct", DecimalType(10, 2)),
+    ]
+)
+
+
 def day_area_counts(stream: DataFrame, holidays: DataFrame, leader_areas: DataFrame, settings: Settings) -> DataFrame:
     """visit_day, area, done, planned over every row received so far.
 

@@ -12,15 +12,12 @@ from routemeter.sources.schemas import VISITS
 def visit_stream(
     spark: SparkSession,
     source: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Visit files arriving in the folder ``source`` as a stream with the declared
-    schema; ``file_pattern`` keeps only matching file names. Files are taken in
-    arrival order, and rows in file order."""
+    """Visit files arriving under ``source`` as a stream with the declared schema.
+    ``source`` is a folder, or a pattern that matches folders or single files. Files
+    are taken in arrival order, and rows in file order."""
     reader = spark.readStream.schema(VISITS)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
