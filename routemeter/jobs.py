@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructType
 from routemeter.functions.calendar import is_monday
 from routemeter.operators.periods import as_date, date_range, run_dates_between, single_run_date
 from routemeter.operators.visits import eligible_visits as eligible_rows
-from routemeter.plans import adherence, audits, delivery, history, outbox, reports, roster, scorecards, units
+from routemeter.plans import adherence, area_periods, audits, delivery, follow_up, history, outbox, reports, roster, scorecards, units
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
 from routemeter.settings import (
     DEFAULT_FIRST_RUN_DATE,
@@ -26,12 +25,14 @@ from routemeter.settings import (
     DEFAULT_SETTINGS,
     Settings,
 )
+from routemeter.sources.current_visits import merge_visits, read_current
 from routemeter.sources.landing import land_visits, read_landed
 from routemeter.sources.schemas import LANDED_VISITS
-from routemeter.sources.storage import new_folder
+from routemeter.sources.storage import new_folder, read_if_written, shared_dir
 from routemeter.sources.tables import Tables, load_tables
 from routemeter.streaming.day_adherence import DAY_ADHERENCE, day_area_counts, start_day_adherence
 from routemeter.streaming.ingest import start_ingest, visit_stream
+from routemeter.wording import ReportOptions
 
 Day = date | str
 M = ["done", "planned", "adherence_pct"]
@@ -315,10 +316,14 @@ def worker_scorecard(
 
 
 def general_report(
-    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: Day = DEFAULT_RUN_DATE,
+    settings: Settings = DEFAULT_SETTINGS,
+    options: ReportOptions = ReportOptions(),
 ) -> DataFrame:
-    """The general leader's daily text."""
-    return reports.general_report(_one(spark, tables_dir, run_date, settings, materialize=True))
+    """The general leader's daily text. ``options`` switch sections off and change titles."""
+    return reports.general_report(_one(spark, tables_dir, run_date, settings, materialize=True), options)
 
 
 def area_reports(
@@ -329,10 +334,29 @@ def area_reports(
 
 
 def board_report(
-    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: Day = DEFAULT_RUN_DATE,
+    settings: Settings = DEFAULT_SETTINGS,
+    options: ReportOptions = ReportOptions(),
+) -> DataFrame:
+    """The Monday board text (no row on other days). ``options`` switch sections off and change titles."""
+    return reports.board_report(_one(spark, tables_dir, run_date, settings, materialize=True), options).where(is_monday(F.col("run_date")))
+
+
+#: Key customers only, with the month named as a running total.
+KEY_CUSTOMERS_ONLY = ReportOptions(areas=False, units_title="🏪 Clientes-chave", month_title="Acumulado")
+
+
+def tailored_general_report(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: Day = DEFAULT_RUN_DATE,
+    settings: Settings = DEFAULT_SETTINGS,
+    options: ReportOptions = KEY_CUSTOMERS_ONLY,
 ) -> DataFrame:
-    """The Monday board text (no row on other days)."""
-    return reports.board_report(_one(spark, tables_dir, run_date, settings, materialize=True)).where(is_monday(F.col("run_date")))
+    """The general leader's text cut down to the key customers, in other words."""
+    return general_report(spark, tables_dir, run_date, settings, options)
 
 
 def leader_phone_e164(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -409,12 +433,8 @@ def _read_written(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or a typed empty one if nothing was ever written there."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def outbox_backfill(
@@ -481,40 +501,64 @@ def outbox_preview(
     return outbox.preview(box, test_phone or settings.test_phone, settings.preview_chars)
 
 
-def _receipt_inputs(spark: SparkSession, tables_dir: str, settings: Settings) -> tuple[Inputs, DataFrame]:
+def _sent_items(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None, settings: Settings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The outbox of every receipt date, the receipts, and those dates.
+
+    With ``outbox_dir`` it is the outbox as written before sending. Without, it is
+    rebuilt once from today's tables, where a changed roster may number items anew."""
     tables = load_tables(spark, tables_dir)
     receipts = tables.delivery_receipts
     dates = receipts.select("run_date").where(F.col("run_date").isNotNull()).distinct()
-    return Inputs(tables, scope_of(dates), settings, materialize=True), receipts
+    if outbox_dir is not None:
+        return _read_written(spark, outbox_dir).join(dates, "run_date", "left_semi"), receipts, dates
+    shared_dir(spark)
+    inp = Inputs(tables, scope_of(dates), settings, materialize=True)
+    return outbox.outbox(inp).checkpoint(), receipts, dates
 
 
-def item_delivery_status(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def item_delivery_status(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per outbox item of every receipt date: sent, failed or unconfirmed."""
-    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
-    return delivery.item_status(outbox.outbox(inp), receipts)
+    box, receipts, _ = _sent_items(spark, tables_dir, outbox_dir, settings)
+    return delivery.item_status(box, receipts)
 
 
-def delivery_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def delivery_summary(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per receipt date: recipients in the outbox, fully sent and failed."""
-    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
-    status = delivery.item_status(outbox.outbox(inp), receipts)
-    return delivery.summary(status, inp.scope.run_dates)
+    box, receipts, dates = _sent_items(spark, tables_dir, outbox_dir, settings)
+    return delivery.summary(delivery.item_status(box, receipts), dates)
 
 
-def part_delivery_status(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def part_delivery_status(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per message part of every receipt date: received, ok, and whether it was
     attempted (no earlier part of its item failed)."""
-    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
-    return delivery.part_status(outbox.outbox(inp), receipts)
+    box, receipts, _ = _sent_items(spark, tables_dir, outbox_dir, settings)
+    return delivery.part_status(box, receipts)
 
 
-def resend_outbox(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def resend_outbox(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per receipt date, the failed and unconfirmed items as a renumbered outbox."""
-    inp, receipts = _receipt_inputs(spark, tables_dir, settings)
-    box = outbox.outbox(inp)
+    box, receipts, _ = _sent_items(spark, tables_dir, outbox_dir, settings)
     return delivery.resend_items(box, delivery.item_status(box, receipts))
 
 
+def recipient_reach(
+    spark: SparkSession, tables_dir: str, outbox_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per recipient over all receipt dates: how often the report arrived, when it last
+    did, and for how many runs in a row it has been missing."""
+    return delivery.reach(item_delivery_status(spark, tables_dir, outbox_dir, settings))
+
+
 # Ranges of run dates ------------------------------------------------------------------
 
 
@@ -590,6 +634,32 @@ def late_row_impact(
     return audits.late_row_impact(t.visits, t.holidays, inp.periods(("day",)), settings, inp.scope.bounds)
 
 
+def area_restatement(
+    spark: SparkSession,
+    tables_dir: str,
+    first: Day = DEFAULT_FIRST_RUN_DATE,
+    last: Day = DEFAULT_LAST_RUN_DATE,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Month-to-date area figures as known at each run and as known now, each visit under
+    the area that its leader had on its day."""
+    return area_periods.area_restatement(_inputs(spark, tables_dir, settings, first, last))
+
+
+def adherence_change_drivers(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """By how many percentage points each leader's team moved the company-wide adherence
+    from one calendar month to the next."""
+    return follow_up.change_drivers(_whole(spark, tables_dir, settings))
+
+
+def missed_stores(
+    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Customers whose planned visits were all missed since their last done visit."""
+    t = _tables(spark, tables_dir)
+    return follow_up.missed_stores(t.visits, t.holidays, as_date(run_date), settings)
+
+
 # Data quality -----------------------------------------------------------------------
 
 
@@ -599,6 +669,12 @@ def unmapped_leaders(spark: SparkSession, tables_dir: str, settings: Settings =
     return audits.unmapped_leaders(t.visits, t.leader_areas, settings)
 
 
+def leader_name_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each visit leader without an area row, the mapped names it most likely means."""
+    t = _tables(spark, tables_dir)
+    return follow_up.name_repairs(t.visits, t.leader_areas)
+
+
 def unparsed_store_codes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Store texts with no usable customer code, with their visit counts."""
     return audits.unparsed_store_codes(_tables(spark, tables_dir).visits, settings)
@@ -658,6 +734,40 @@ def visits_load(spark: SparkSession, tables_dir: str, table_dir: str | None = No
     return read_landed(spark, path)
 
 
+def visits_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    table_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    batch: str = "all",
+) -> DataFrame:
+    """Merge the visits into the current-state table, which holds the newest version of
+    every visit, and return it. Unusable rows go to the quarantine table's partition
+    ``batch``. Both are fresh folders under the shared folder when not given."""
+    path = table_dir or new_folder(spark, "current-visits")
+    merge_visits(_tables(spark, tables_dir).visits, path, quarantine_dir or new_folder(spark, "unusable-visits"), batch)
+    return read_current(spark, path)
+
+
+#: The day on which today's area mapping took effect, when none is given.
+DEFAULT_EFFECTIVE_DATE = date(2026, 12, 1)
+
+
+def leader_area_periods_update(
+    spark: SparkSession, tables_dir: str, effective: Day = DEFAULT_EFFECTIVE_DATE, history_dir: str | None = None
+) -> DataFrame:
+    """Bring the dated history of leaders' areas up to date with today's mapping, as a new
+    version under ``history_dir``, and return it. The first run there starts from the
+    ``leader_area_periods`` table, later runs from the version before."""
+    t = _tables(spark, tables_dir)
+    path = history_dir or new_folder(spark, "leader-area-periods")
+    stored, version = area_periods.read_periods(spark, path)
+    stored = t.leader_area_periods if stored is None else stored
+    area_periods.write_periods(area_periods.updated_periods(stored, t.leader_areas, as_date(effective)), path, version + 1)
+    updated, _ = area_periods.read_periods(spark, path)
+    return stored if updated is None else updated
+
+
 def _visit_files(tables_dir: str) -> str:
     """A pattern for the visit table, since a stream reads a pattern alike whether it
     matches one file or a folder of them."""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemeter.functions.names import label_or
-from routemeter.operators.broadcast import sized_broadcast
 from routemeter.settings import Settings
 
 
@@ -45,7 +44,6 @@ def with_area(
     """
     if mapping is None:
         mapping = area_mapping(leader_areas, settings)
-    mapping = sized_broadcast(mapping, settings)
     how = "left" if keep_unmapped else "inner"
     joined = join_on_leader(daily, mapping, how, settings)
     if keep_unmapped:
@@ -85,12 +83,12 @@ def chain_units(
     if names is not None:
         ch = ch.where(F.col("chain_name").isin(*names)) if names else ch.limit(0)
     cc = customer_chains.where(F.col("customer_code").isNotNull() & F.col("chain_code").isNotNull())
-    pairs = cc.join(sized_broadcast(ch, settings), "chain_code")
+    pairs = cc.join(ch, "chain_code")
     return pairs.groupBy("customer_code", F.col("chain_name").alias("unit")).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def with_unit(daily_stores: DataFrame, mapping: DataFrame, settings: Settings) -> DataFrame:
     """Daily store counts joined to a unit mapping and weighted."""
     d = daily_stores.withColumn("customer_code", F.col("customer_code").cast("long"))
-    joined = d.join(sized_broadcast(mapping, settings), "customer_code")
+    joined = d.join(mapping, "customer_code")
     return _weighted(joined)

@@ -22,7 +22,6 @@ from routemeter.functions.calendar import (
     week_label,
     week_start,
 )
-from routemeter.operators.broadcast import sized_broadcast
 from routemeter.settings import Settings
 
 ALL_PERIODS = ("day", "week", "month")
@@ -121,9 +120,11 @@ def rollup(
 ) -> DataFrame:
     """Sum daily counts over the days of each period: run_date, period, keys,
     done, planned. Only (period, key) pairs with at least one daily row appear.
-    ``days`` is a prepared ``period_days(periods)``."""
-    bound = None if n_run_dates is None else n_run_dates * len(ALL_PERIODS) * _MAX_PERIOD_DAYS
-    days = sized_broadcast(period_days(periods) if days is None else days, settings, bound)
+    ``days`` is a prepared ``period_days(periods)``; a known number of run dates bounds
+    its rows, and within the limit it is broadcast. Else the planner chooses the join."""
+    days = period_days(periods) if days is None else days
+    if n_run_dates is not None and n_run_dates * len(ALL_PERIODS) * _MAX_PERIOD_DAYS <= settings.broadcast_row_limit:
+        days = F.broadcast(days)
     joined = daily.join(days, "visit_day")
     return joined.groupBy("run_date", "period", *keys).agg(
         F.sum("done").alias("done"), F.sum("planned").alias("planned")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from routemeter.functions.codes import customer_code
 from routemeter.functions.predicates import done_count, is_done, on_route, planned_count
-from routemeter.operators.broadcast import sized_broadcast
 from routemeter.settings import Settings
 
 Bounds = tuple[date, date]
@@ -46,7 +45,7 @@ def without_holidays(
     """Anti-join on ``visit_day`` against the holiday calendar (``days`` is a
     prepared ``holiday_days``)."""
     days = holiday_days(holidays) if days is None else days
-    return df.join(sized_broadcast(days, settings), "visit_day", "left_anti")
+    return df.join(days, "visit_day", "left_anti")
 
 
 def on_route_visits(visits: DataFrame, settings: Settings, bounds: Bounds | None = None) -> DataFrame:

@@ -47,4 +47,10 @@ ORACLE_SQL: dict[str, str] = {
     "board_area_scorecard": q.EXPECTED_BOARD_AREA_SCORECARD_SQL,
     "unit_scorecard": q.EXPECTED_UNIT_SCORECARD_SQL,
     "board_unit_scorecard": q.EXPECTED_BOARD_UNIT_SCORECARD_SQL,
+    "adherence_change_drivers": q.EXPECTED_ADHERENCE_CHANGE_DRIVERS_SQL,
+    "missed_stores": q.EXPECTED_MISSED_STORES_SQL,
+    "visits_upsert": q.EXPECTED_VISITS_UPSERT_SQL,
+    "leader_area_periods_update": q.EXPECTED_LEADER_AREA_PERIODS_UPDATE_SQL,
+    "area_restatement": q.EXPECTED_AREA_RESTATEMENT_SQL,
+    "leader_name_repairs": q.EXPECTED_LEADER_NAME_REPAIRS_SQL,
 }

@@ -13,7 +13,6 @@ from routemeter.functions.codes import customer_code
 from routemeter.functions.measures import adherence_pct
 from routemeter.functions.names import label_or
 from routemeter.functions.predicates import is_done, on_route
-from routemeter.operators.broadcast import sized_broadcast
 from routemeter.operators.visits import holiday_days, on_route_visits, without_holidays
 from routemeter.settings import Settings
 from routemeter.sources.schemas import VISITS
@@ -26,7 +25,7 @@ def unmapped_leaders(visits: DataFrame, leader_areas: DataFrame, settings: Setti
         F.count(F.lit(1)).alias("n_rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )
     known = leader_areas.select("leader").where(F.col("leader").isNotNull()).distinct()
-    return per_leader.join(sized_broadcast(known, settings), "leader", "left_anti")
+    return per_leader.join(known, "leader", "left_anti")
 
 
 def _texts(visits: DataFrame) -> DataFrame:
@@ -51,8 +50,8 @@ def unknown_customer_codes(
     visits: DataFrame, customer_groups: DataFrame, customer_chains: DataFrame, settings: Settings
 ) -> DataFrame:
     """customer_code, n_rows for parsed codes in neither the group nor the chain mapping."""
-    codes = _texts(visits).select(customer_code(F.col("point_of_sale"), settings).alias("customer_code"), "n_rows")
-    per_code = codes.groupBy("customer_code").agg(F.sum("n_rows").alias("n_rows"))
+    code = customer_code(F.col("point_of_sale"), settings)
+    per_code = visits.groupBy(code.alias("customer_code")).agg(F.count(F.lit(1)).alias("n_rows"))
     known = (
         customer_groups.select("customer_code")
         .unionByName(customer_chains.select("customer_code"))
@@ -60,7 +59,7 @@ def unknown_customer_codes(
         .distinct()
     )
     unknown = per_code.withColumn("code", F.col("customer_code").cast("long")).join(
-        sized_broadcast(known.withColumnRenamed("customer_code", "code"), settings), "code", "left_anti"
+        known.withColumnRenamed("customer_code", "code"), "code", "left_anti"
     )
     return unknown.select("customer_code", F.col("n_rows").cast("long").alias("n_rows"))
 
@@ -70,15 +69,14 @@ def repeated_visit_ids(visits: DataFrame, settings: Settings) -> DataFrame:
 
     A narrow count per id finds the repeated ids first; only their rows (a few
     percent of the table) are then grouped on all columns (NULLs equal), which
-    spreads a hot id over its versions, and merged again per id. The repeated
-    ids reach the rows through a size-checked broadcast semi-join, so the wide
-    rows of the fact table are not shuffled."""
+    spreads a hot id over its versions, and merged again per id. How the repeated
+    ids reach the rows is left to the planner, which knows their size once counted."""
     cols = [f.name for f in VISITS.fields]
     with_id = visits.where(F.col("visit_id").isNotNull())
     repeated = (
         with_id.groupBy("visit_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("visit_id")
     )
-    rows = with_id.join(sized_broadcast(repeated, settings), "visit_id", "left_semi")
+    rows = with_id.join(repeated, "visit_id", "left_semi")
     versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("visit_id").agg(
         F.sum("n").alias("n_rows"),
@@ -104,7 +102,7 @@ def holiday_visits(visits: DataFrame, holidays: DataFrame, settings: Settings) -
             F.count_if(ok & F.col("visit_id").isNotNull()).alias("planned"),
         )
     )
-    return per_day.join(sized_broadcast(holiday_days(holidays), settings), "visit_day").select(
+    return per_day.join(holiday_days(holidays), "visit_day").select(
         F.col("visit_day").alias("holiday"),
         *[F.col(c).cast("long") for c in ("n_rows", "on_route_rows", "done", "planned")],
     )
@@ -176,7 +174,7 @@ def daily_visit_audit(visits: DataFrame, holidays: DataFrame, settings: Settings
         )
     )
     flagged = per_day.join(
-        sized_broadcast(holiday_days(holidays).withColumn("is_holiday", F.lit(True)), settings), "visit_day", "left"
+        holiday_days(holidays).withColumn("is_holiday", F.lit(True)), "visit_day", "left"
     )
     holiday = F.coalesce(F.col("is_holiday"), F.lit(False))
 

@@ -29,7 +29,6 @@ from routemeter.operators.visits import (
     daily_team_counts,
     holiday_days,
 )
-from routemeter.operators.broadcast import known_small
 from routemeter.settings import DEFAULT_SETTINGS, Settings
 from routemeter.sources.storage import shared_dir
 from routemeter.sources.tables import Tables
@@ -94,7 +93,7 @@ class Inputs:
 
     def rollup(self, daily: DataFrame, periods: tuple[str, ...], keys: list[str]) -> DataFrame:
         """``operators.periods.rollup`` over this plan's run dates; the period table
-        and its days are shared, so their size is checked once."""
+        and its days are shared by all sections."""
         from routemeter.operators.periods import period_days, rollup
 
         table = self.periods(periods)
@@ -180,8 +179,7 @@ class Inputs:
             if self.scope.bounds is None:
                 return days
             lo, hi = self.scope.bounds
-            in_range = days.where((F.col("visit_day") >= F.lit(lo)) & (F.col("visit_day") < F.lit(hi)))
-            return known_small(in_range, max((hi - lo).days, 0), self.settings)
+            return days.where((F.col("visit_day") >= F.lit(lo)) & (F.col("visit_day") < F.lit(hi)))
 
         return self.shared(("holiday_days",), build, keep=False)
 

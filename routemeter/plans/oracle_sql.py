@@ -516,3 +516,113 @@ SELECT unit, short_pct, month_pct,
   CAST(row_number() OVER (ORDER BY unit COLLATE C) AS INTEGER) AS position
 FROM s
 """
+
+EXPECTED_ADHERENCE_CHANGE_DRIVERS_SQL = ELIGIBLE_ROWS_SQL + """
+, m AS (
+  SELECT CAST(date_trunc('month', visit_day) AS DATE) AS month, leader,
+         count(CASE WHEN is_done THEN 1 END) AS d, count(visit_id) AS p
+  FROM e GROUP BY ALL
+),
+c AS (SELECT month, sum(d) AS d, sum(p) AS p FROM m GROUP BY month),
+pairs AS (
+  SELECT c.month, CAST(c.month - INTERVAL 1 MONTH AS DATE) AS before, c.d, c.p, b.d AS d0, b.p AS p0
+  FROM c JOIN c b ON b.month = CAST(c.month - INTERVAL 1 MONTH AS DATE) WHERE c.p > 0 AND b.p > 0
+),
+k AS (SELECT DISTINCT pairs.*, leader FROM pairs JOIN m ON m.month IN (pairs.month, pairs.before)),
+f AS (
+  SELECT k.*, COALESCE(a.d, 0) AS done, COALESCE(a.p, 0) AS planned, COALESCE(b.d, 0) AS prev_done, COALESCE(b.p, 0) AS prev_planned
+  FROM k LEFT JOIN m a ON a.month = k.month AND a.leader IS NOT DISTINCT FROM k.leader
+         LEFT JOIN m b ON b.month = k.before AND b.leader IS NOT DISTINCT FROM k.leader
+)
+SELECT month, leader, done, planned, prev_done, prev_planned,
+       round(100 * ((done - d0 / p0 * planned) / p - (prev_done - d0 / p0 * prev_planned) / p0), 6) AS points
+FROM f
+"""
+
+EXPECTED_MISSED_STORES_SQL = ELIGIBLE_ROWS_SQL + """
+, c AS (
+  SELECT *, trim(split_part(point_of_sale, '-', 1), ' ') AS head FROM e WHERE visit_day < DATE '2026-11-23'
+),
+v AS (
+  SELECT visit_day, leader, is_done, is_planned, CAST(head AS INTEGER) AS customer_code
+  FROM c WHERE regexp_full_match(head, '[0-9]+') AND TRY_CAST(head AS INTEGER) <> 99999
+),
+l AS (SELECT customer_code, max(CASE WHEN is_done THEN visit_day END) AS last_done_day FROM v GROUP BY 1),
+missed AS (
+  SELECT v.*, last_done_day, max(visit_day) OVER (PARTITION BY customer_code) AS latest
+  FROM v JOIN l USING (customer_code)
+  WHERE is_planned AND (last_done_day IS NULL OR visit_day > last_done_day)
+)
+SELECT customer_code, last_done_day, count(DISTINCT visit_day) AS missed_days, min(visit_day) AS first_missed_day,
+       COALESCE(list_sort(list(DISTINCT leader) FILTER (visit_day = latest AND leader IS NOT NULL)), []) AS leaders
+FROM missed GROUP BY customer_code, last_done_day
+"""
+
+EXPECTED_VISITS_UPSERT_SQL = """
+SELECT *, CAST(visit_ts AS DATE) AS visit_day FROM visits
+WHERE visit_id IS NOT NULL AND visit_ts IS NOT NULL AND visit_ts <= synced_at
+QUALIFY row_number() OVER (
+  PARTITION BY visit_id
+  ORDER BY synced_at DESC, visit_ts, checkin_type NULLS LAST, off_route NULLS LAST, worker NULLS LAST,
+           leader NULLS LAST, point_of_sale NULLS LAST
+) = 1
+"""
+
+EXPECTED_LEADER_AREA_PERIODS_UPDATE_SQL = """
+WITH known AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM leader_areas a WHERE a.leader = p.leader AND a.area IS NOT DISTINCT FROM p.area) AS mapped
+  FROM leader_area_periods p
+)
+SELECT leader, area, valid_from, CASE WHEN valid_to IS NULL AND NOT mapped THEN DATE '2026-12-01' ELSE valid_to END AS valid_to
+FROM known
+UNION
+SELECT leader, area, DATE '2026-12-01', NULL FROM leader_areas a
+WHERE NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.valid_to IS NULL AND k.leader = a.leader AND k.area IS NOT DISTINCT FROM a.area
+)
+"""
+
+EXPECTED_AREA_RESTATEMENT_SQL = ELIGIBLE_ROWS_SQL + f"""
+, r AS (
+  SELECT run_date, CAST(date_trunc('month', run_date - CASE WHEN isodow(run_date) = 1 THEN 2 ELSE 1 END) AS DATE) AS first_day
+  FROM (SELECT CAST(unnest(generate_series(DATE '2026-09-01', DATE '2026-11-30', INTERVAL 1 DAY)) AS DATE) AS run_date)
+  WHERE isodow(run_date) < 7
+),
+a AS (
+  SELECT e.*, COALESCE(NULLIF(regexp_replace(p.area, '^\\s+|\\s+$', '', 'g'), ''), 'Não Identificada') AS area
+  FROM e LEFT JOIN leader_area_periods p
+    ON p.leader = e.leader AND (p.valid_from IS NULL OR p.valid_from <= e.visit_day)
+   AND (p.valid_to IS NULL OR e.visit_day < p.valid_to)
+),
+s AS (
+  SELECT run_date, area,
+         count(CASE WHEN is_done AND synced_at < run_date THEN 1 END) AS done_then,
+         count(CASE WHEN synced_at < run_date THEN visit_id END) AS planned_then,
+         count(CASE WHEN is_done THEN 1 END) AS done_now, count(visit_id) AS planned_now
+  FROM r JOIN a ON visit_day >= first_day AND visit_day < run_date
+  GROUP BY run_date, area
+)
+SELECT run_date, area, done_then, planned_then, {PCT.format(d="done_then", p="planned_then")} AS pct_then,
+       done_now, planned_now, {PCT.format(d="done_now", p="planned_now")} AS pct_now
+FROM s
+"""
+
+# Every pair of names is compared here; the distance counts bytes, which are code points
+# once accents are gone.
+EXPECTED_LEADER_NAME_REPAIRS_SQL = """
+WITH n AS (
+  SELECT leader, count(*) AS n_rows FROM visits
+  WHERE leader IS NOT NULL AND leader NOT IN (SELECT leader FROM leader_areas WHERE leader IS NOT NULL)
+  GROUP BY leader
+),
+d AS (
+  SELECT n.leader, a.leader AS name,
+         levenshtein(trim(regexp_replace(lower(strip_accents(n.leader)), '\\s+', ' ', 'g')),
+                     trim(regexp_replace(lower(strip_accents(a.leader)), '\\s+', ' ', 'g'))) AS distance
+  FROM n CROSS JOIN (SELECT DISTINCT leader FROM leader_areas WHERE leader IS NOT NULL) a
+),
+best AS (SELECT leader, min(distance) AS distance FROM d WHERE distance <= 2 GROUP BY leader)
+SELECT n.leader, n_rows, CAST(best.distance AS INTEGER) AS distance,
+       COALESCE((SELECT list_sort(list(name)) FROM d WHERE d.leader = n.leader AND d.distance = best.distance), []) AS suggestions
+FROM n LEFT JOIN best ON best.leader = n.leader
+"""

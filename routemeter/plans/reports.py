@@ -15,51 +15,19 @@ from routemeter.functions.measures import banded_pct_text, pct_text
 from routemeter.operators.text import ordered_join
 from routemeter.plans import adherence, scorecards
 from routemeter.plans.inputs import Inputs
-
-# Report wording, in Portuguese as the recipients read it.
-TITLE = "📊 Relatório Merchandising"
-AREA_TITLE = "📊 Relatório Merchan - "
-GENERAL_HEAD = "Aderência ao Roteiro Geral (Ontem {day} | Mês {month})"
-BOARD_HEAD = "Aderência ao Roteiro Geral (Semana {week} | Mês {month})"
-AREA_HEAD = "Aderência ao Roteiro "
-GENERAL_AREAS = "📍 Aderência ao Roteiro por Área (Ontem {day} | Mês {month})"
-BOARD_AREAS = "📍 Aderência ao Roteiro por Área"
-GENERAL_UNITS = "🏪 Grupos/Redes Importantes (Mês {month})"
-BOARD_UNITS = "🏪 Grupos Econômicos Importantes (Semana {week} | Mês {month})"
-WORKERS_HEAD = "👥 Colaboradores (ordem alfabética)"
-NO_UNITS = "Sem dados no período."
-NO_WORKERS = "Sem colaboradores com visitas planejadas ontem."
-DAY_WORD, WEEK_WORD, MONTH_WORD, LAST_WEEK_WORD = "Ontem", "Semana", "Mês", "Semana Anterior"
+from routemeter.wording import ReportOptions
 
 BLOCK_SEP = "\n\n"
 
 
-def _fmt(template: str, **labels: Column) -> Column:
-    """A template with {name} slots filled from label columns."""
-    parts: list[Column] = []
-    rest = template
-    while "{" in rest:
-        head, tail = rest.split("{", 1)
-        name, rest = tail.split("}", 1)
-        if head:
-            parts.append(F.lit(head))
-        parts.append(labels[name])
-    if rest:
-        parts.append(F.lit(rest))
-    return F.concat(*parts)
-
-
-def _line(short_word: str, short_text: Column, month_text: Column, colon: bool) -> Column:
+def _line(words: tuple[str, str], short_text: Column, month_text: Column, colon: bool) -> Column:
     sep = ": " if colon else " "
-    return F.concat(
-        F.lit(short_word + sep), short_text, F.lit("  |  " + MONTH_WORD + sep), month_text
-    )
+    return F.concat(F.lit(words[0] + sep), short_text, F.lit(f"  |  {words[1]}{sep}"), month_text)
 
 
-def _item(name: Column, short_word: str) -> Column:
+def _item(name: Column, words: tuple[str, str]) -> Column:
     """'- name:' and its figure line."""
-    line = _line(short_word, F.col("short_text"), F.col("month_text"), colon=False)
-    return F.concat(F.lit("- "), name, F.lit(":\n"), line)
+    return F.concat(F.lit("- "), name, F.lit(":\n"), _line(words, F.col("short_text"), F.col("month_text"), colon=False))
 
 
 def _labels(inp: Inputs, short: str) -> DataFrame:
@@ -81,56 +49,49 @@ def _section(blocks: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
-def _with_blocks(head: Column, section: Column) -> Column:
-    """The heading, then the section's blocks when there are any."""
-    return F.when(section.isNull(), head).otherwise(F.concat(head, F.lit(BLOCK_SEP), section))
-
-
-def _two_period_report(inp: Inputs, short: str, use_chains: bool) -> DataFrame:
+def _two_period_report(inp: Inputs, short: str, options: ReportOptions) -> DataFrame:
     board = short == "week"
-    head = _labels(inp, short)
-    areas = scorecards.area_scorecard(inp, short).withColumn(
-        "block", _item(F.col("area"), WEEK_WORD if board else DAY_WORD)
-    )
-    unit_cards = scorecards.unit_scorecard(inp, short, use_chains=use_chains).withColumn(
-        "block", _item(F.col("unit"), WEEK_WORD if board else DAY_WORD)
-    )
-    df = head.join(_section(areas, ["run_date"], "areas"), "run_date", "left").join(
-        _section(unit_cards, ["run_date"], "units"), "run_date", "left"
-    )
-    labels = {"day": F.col("short_label"), "week": F.col("short_label"), "month": F.col("month_label")}
-    overall_line = _line(
-        LAST_WEEK_WORD if board else DAY_WORD,
-        pct_text(F.col("short_pct")),
-        banded_pct_text(F.col("month_pct")),
-        colon=True,
-    )
-    area_head = F.lit(BOARD_AREAS) if board else _fmt(GENERAL_AREAS, **labels)
-    unit_head = _fmt(BOARD_UNITS if board else GENERAL_UNITS, **labels)
-    text = F.concat(
-        F.lit(TITLE + "\n" + BLOCK_SEP),
-        _fmt(BOARD_HEAD if board else GENERAL_HEAD, **labels),
-        F.lit(BLOCK_SEP),
-        overall_line,
-        F.lit(BLOCK_SEP),
-        _with_blocks(area_head, F.col("areas")),
-        F.lit(BLOCK_SEP),
-        unit_head,
-        F.lit(BLOCK_SEP),
-        F.coalesce(F.col("units"), F.lit(NO_UNITS)),
-        F.lit("\n"),
-    )
-    return df.select("run_date", text.alias("text"))
-
-
-def general_report(inp: Inputs) -> DataFrame:
+    say = inp.settings.wording
+    words = (say.week if board else say.day, options.month_title or say.month)
+    df = _labels(inp, short)
+    month = F.concat(F.lit(words[1] + " "), F.col("month_label"))
+    both = F.concat(F.lit(words[0] + " "), F.col("short_label"), F.lit(" | "), month)
+
+    def heading(title: str, periods: Column) -> Column:
+        return F.concat(F.lit(title + " ("), periods, F.lit(")"))
+
+    blocks = [
+        F.lit(say.title + "\n"),
+        heading(say.overall, both),
+        _line(
+            (say.last_week if board else say.day, words[1]),
+            pct_text(F.col("short_pct")),
+            banded_pct_text(F.col("month_pct")),
+            colon=True,
+        ),
+    ]
+    if options.areas:
+        cards = scorecards.area_scorecard(inp, short).withColumn("block", _item(F.col("area"), words))
+        df = df.join(_section(cards, ["run_date"], "areas"), "run_date", "left")
+        title = options.areas_title or say.areas
+        blocks += [F.lit(title) if board else heading(title, both), F.col("areas")]
+    if options.units:
+        cards = scorecards.unit_scorecard(inp, short, use_chains=not board).withColumn("block", _item(F.col("unit"), words))
+        df = df.join(_section(cards, ["run_date"], "units"), "run_date", "left")
+        title = options.units_title or (say.board_units if board else say.units)
+        blocks += [heading(title, both if board else month), F.coalesce(F.col("units"), F.lit(say.no_units))]
+    # concat_ws leaves out a section without blocks, with its separator
+    return df.select("run_date", F.concat(F.concat_ws(BLOCK_SEP, *blocks), F.lit("\n")).alias("text"))
+
+
+def general_report(inp: Inputs, options: ReportOptions = ReportOptions()) -> DataFrame:
     """run_date, text: overall, areas and key groups and chains, day against month."""
-    return _two_period_report(inp, "day", use_chains=True)
+    return _two_period_report(inp, "day", options)
 
 
-def board_report(inp: Inputs) -> DataFrame:
+def board_report(inp: Inputs, options: ReportOptions = ReportOptions()) -> DataFrame:
     """run_date, text: overall, areas and key groups, previous week against month."""
-    return _two_period_report(inp, "week", use_chains=False)
+    return _two_period_report(inp, "week", options)
 
 
 def area_reports(inp: Inputs, areas: DataFrame | None = None) -> DataFrame:
@@ -145,7 +106,9 @@ def area_reports(inp: Inputs, areas: DataFrame | None = None) -> DataFrame:
     month = totals.where(F.col("period") == "month").select(
         "run_date", "area", F.col("adherence_pct").alias("month_pct")
     )
-    workers = scorecards.worker_scorecard(inp).withColumn("block", _item(F.col("worker"), DAY_WORD))
+    say = inp.settings.wording
+    words = (say.day, say.month)
+    workers = scorecards.worker_scorecard(inp).withColumn("block", _item(F.col("worker"), words))
     df = (
         areas.join(day, ["run_date", "area"], "left")
         .join(month, ["run_date", "area"], "left")
@@ -153,14 +116,14 @@ def area_reports(inp: Inputs, areas: DataFrame | None = None) -> DataFrame:
     )
     area = F.col("area")
     text = F.concat(
-        F.lit(AREA_TITLE),
+        F.lit(say.area_title),
         area,
-        F.lit("\n" + BLOCK_SEP + AREA_HEAD),
+        F.lit("\n" + BLOCK_SEP + say.area_overall),
         area,
         F.lit(BLOCK_SEP),
-        _line(DAY_WORD, pct_text(F.col("short_pct")), banded_pct_text(F.col("month_pct")), colon=True),
-        F.lit(BLOCK_SEP + WORKERS_HEAD + BLOCK_SEP),
-        F.coalesce(F.col("workers"), F.lit(NO_WORKERS)),
+        _line(words, pct_text(F.col("short_pct")), banded_pct_text(F.col("month_pct")), colon=True),
+        F.lit(BLOCK_SEP + say.workers + BLOCK_SEP),
+        F.coalesce(F.col("workers"), F.lit(say.no_workers)),
         F.lit("\n"),
     )
     return df.select("run_date", "area", text.alias("text"))

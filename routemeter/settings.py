@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from routemeter.wording import Wording
+
 # Run date used by the jobs when none is given: a Monday, so every audience is served.
 DEFAULT_RUN_DATE = date(2026, 11, 23)
 # Range used by the history and backfill jobs when none is given.
@@ -50,7 +52,9 @@ class Settings:
     # "UTF8_LCASE_RTRIM" ignores case and trailing spaces, as a case-insensitive
     # source database would.
     name_collation: str | None = None
-    # Largest row count of a side that may be broadcast to every executor.
+    # Titles, headings and words of the report texts.
+    wording: Wording = Wording()
+    # Most rows of period days (run dates times the days of their periods) to broadcast.
     broadcast_row_limit: int = 2_000_000
 
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from routemeter.sources.schemas import SCHEMAS
-from routemeter.sources.tables import TABLE_NAMES, Tables
+from routemeter.sources.columns import bind_columns
+from routemeter.sources.tables import Tables
 
 
 def read_jdbc_table(
@@ -19,8 +18,10 @@ def read_jdbc_table(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read one table and bind it to the declared schema of ``name``.
+    """Read one table and bind it to the declared schema of ``name``, by the mapping
+    ``columns`` from our column names to the database's (see ``bind_columns``).
 
     A large table should be read in parallel: give a numeric ``partition_column``
     with its bounds and a partition count, and each task reads one range."""
@@ -34,11 +35,7 @@ def read_jdbc_table(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    df = reader.load()
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(
-        *[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
-    )
+    return bind_columns(reader.load(), name, columns)
 
 
 def load_jdbc_tables(
@@ -47,10 +44,12 @@ def load_jdbc_tables(
     table_names: dict[str, str],
     properties: dict[str, str] | None = None,
     visits_partitioning: dict | None = None,
+    columns: dict[str, dict[str, str]] | None = None,
 ) -> Tables:
-    """All inputs from one database; ``table_names`` maps our names to database tables."""
+    """The inputs from one database; ``table_names`` maps our names to database tables,
+    and ``columns`` holds a column mapping for each table that needs one."""
     frames = {}
-    for name in TABLE_NAMES:
+    for name, table in table_names.items():
         extra = visits_partitioning if name == "visits" and visits_partitioning else {}
-        frames[name] = read_jdbc_table(spark, url, table_names[name], name, properties, **extra)
+        frames[name] = read_jdbc_table(spark, url, table, name, properties, columns=(columns or {}).get(name), **extra)
     return Tables(**frames)

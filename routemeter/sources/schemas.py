@@ -31,6 +31,9 @@ VISITS = _schema(
     ("synced_at", TimestampNTZType()),
 )
 LEADER_AREAS = _schema(("leader", StringType()), ("area", StringType()))
+LEADER_AREA_PERIODS = _schema(
+    ("leader", StringType()), ("area", StringType()), ("valid_from", DateType()), ("valid_to", DateType())
+)
 LEADER_PHONES = _schema(("leader", StringType()), ("phone", StringType()))
 HOLIDAYS = _schema(("holiday", DateType()), ("holiday_name", StringType()))
 CUSTOMER_GROUPS = _schema(("customer_code", LongType()), ("group_name", StringType()))
@@ -50,6 +53,7 @@ LANDED_VISITS = StructType(VISITS.fields + [StructField("visit_day", DateType(),
 SCHEMAS = {
     "visits": VISITS,
     "leader_areas": LEADER_AREAS,
+    "leader_area_periods": LEADER_AREA_PERIODS,
     "leader_phones": LEADER_PHONES,
     "holidays": HOLIDAYS,
     "customer_groups": CUSTOMER_GROUPS,

@@ -13,7 +13,7 @@ TABLE_NAMES = tuple(SCHEMAS)
 
 class Tables:
     """The job's inputs, as lazy DataFrames: ``visits``, ``leader_areas``,
-    ``leader_phones``, ``holidays``, ``customer_groups``, ``customer_chains``,
+    ``leader_area_periods``, ``leader_phones``, ``holidays``, ``customer_groups``, ``customer_chains``,
     ``chains`` and ``delivery_receipts``.
 
     Frames may be given directly or come from ``loader``, which is called the

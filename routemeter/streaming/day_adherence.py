@@ -9,8 +9,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from routemeter.functions.measures import measure
 from routemeter.functions.predicates import is_done, on_route
-from routemeter.operators.broadcast import sized_broadcast
-from routemeter.operators.dimensions import area_mapping
+from routemeter.operators.dimensions import area_mapping, join_on_leader
 from routemeter.operators.visits import holiday_days
 from routemeter.settings import Settings
 
@@ -36,8 +35,8 @@ def day_area_counts(stream: DataFrame, holidays: DataFrame, leader_areas: DataFr
     v = stream.where(F.col("visit_ts").isNotNull() & on_route(F.col("off_route"), settings)).withColumn(
         "visit_day", F.to_date("visit_ts")
     )
-    v = v.join(sized_broadcast(holiday_days(holidays), settings), "visit_day", "left_anti")
-    v = v.join(sized_broadcast(area_mapping(leader_areas, settings), settings), "leader", "left")
+    v = v.join(holiday_days(holidays), "visit_day", "left_anti")
+    v = join_on_leader(v, area_mapping(leader_areas, settings), "left", settings)
     weight = F.coalesce(F.col("weight"), F.lit(1))
     area = F.coalesce(F.col("area"), F.lit(settings.unknown_area))
     return v.groupBy("visit_day", area.alias("area")).agg(
