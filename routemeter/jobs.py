@@ -774,6 +774,10 @@ def _visit_files(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/visits.parque[t]"
 
 
+#: Most source files that one micro-batch of the ingest takes.
+INGEST_FILES = 64
+
+
 def streaming_visit_ingest(
     spark: SparkSession, tables_dir: str, table_dir: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -781,7 +785,7 @@ def streaming_visit_ingest(
     return the table."""
     path = table_dir or new_folder(spark, "visits-stream")
     ckpt = checkpoint or new_folder(spark, "visits-stream-checkpoint")
-    stream = visit_stream(spark, _visit_files(tables_dir))
+    stream = visit_stream(spark, _visit_files(tables_dir), INGEST_FILES)
     start_ingest(stream, path, ckpt).awaitTermination()
     return _read_if_written(spark, path, LANDED_VISITS)
 

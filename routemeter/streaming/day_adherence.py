@@ -12,6 +12,7 @@ from routemeter.functions.predicates import is_done, on_route
 from routemeter.operators.dimensions import area_mapping, join_on_leader
 from routemeter.operators.visits import holiday_days
 from routemeter.settings import Settings
+from routemeter.sources.storage import read_if_written, shared_dir
 
 
 #: The columns of the results table.
@@ -24,6 +25,8 @@ DAY_ADHERENCE = StructType(
         StructField("adherence_pct", DecimalType(10, 2)),
     ]
 )
+#: The same as stored, by month.
+RESULTS = StructType(DAY_ADHERENCE.fields + [StructField("month", DateType())])
 
 
 def day_area_counts(stream: DataFrame, holidays: DataFrame, leader_areas: DataFrame, settings: Settings) -> DataFrame:
@@ -48,15 +51,32 @@ def day_area_counts(stream: DataFrame, holidays: DataFrame, leader_areas: DataFr
 def start_day_adherence(counts: DataFrame, results: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``results`` (visit_day, area, done, planned, adherence_pct) up to date.
 
-    Each micro-batch carries the complete, small result; writing it is
-    idempotent, so a batch replayed after a restart leaves the same table, and
+    The table is partitioned by month. A micro-batch carries only the days and areas whose
+    figures changed, and replaces only their months, so readers keep all others. Figures
+    are totals, not additions: a batch replayed after a restart leaves the same table, and
     the state restored from the checkpoint never counts a row twice."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("visit_day", "area", *measure()).write.mode("overwrite").parquet(results)
+        rows = batch.select("visit_day", "area", *measure(), F.trunc("visit_day", "month").alias("month"))
+        present = read_if_written(batch.sparkSession, results, RESULTS)
+        if present is not None:
+            shared_dir(batch.sparkSession)
+            # checkpoints, since the other rows come from the partitions about to be replaced
+            rows = rows.checkpoint()
+            others = present.join(rows.select("month").distinct(), "month", "left_semi").join(
+                rows.select("visit_day", "area"), ["visit_day", "area"], "left_anti"
+            )
+            rows = rows.unionByName(others).checkpoint()
+        (
+            rows.hint("rebalance", F.col("month"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(results)
+        )
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )

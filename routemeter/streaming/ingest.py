@@ -31,9 +31,11 @@ def start_ingest(
     No watermark is set, so no row is ever dropped for lateness: a row synced
     weeks later lands in its visit day's folder. The file sink and the
     checkpoint commit each micro-batch once, so a restart neither loses nor
-    repeats rows."""
+    repeats rows. Each micro-batch writes one file per visit day, however many tasks
+    read it; the number of source files it takes bounds that file's size."""
     writer = (
         with_visit_day(stream)
+        .repartition("visit_day")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("visit_day")

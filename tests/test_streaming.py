@@ -14,8 +14,9 @@ from routemeter.plans.inputs import Inputs, Scope
 from routemeter.operators.periods import run_dates_between
 from routemeter.settings import Settings
 from routemeter.sources.schemas import LANDED_VISITS
+from routemeter.sources.storage import read_if_written
 from routemeter.sources.tables import load_tables
-from routemeter.streaming.day_adherence import day_area_counts, start_day_adherence
+from routemeter.streaming.day_adherence import DAY_ADHERENCE, day_area_counts, start_day_adherence
 from routemeter.streaming.ingest import start_ingest, visit_stream
 
 from compare import as_bag
@@ -73,7 +74,7 @@ def test_day_adherence_restart_equals_batch(spark, sf001):
     _arrive(src, late, "b")
     run()
     run()
-    live = spark.read.parquet(results)
+    live = read_if_written(spark, results, DAY_ADHERENCE)
     inp = Inputs(tables, Scope(run_dates_between(spark, "2026-11-23", "2026-11-23")), s)
     batch = with_area(inp.team, tables.leader_areas, s, True).groupBy("visit_day", "area").agg(
         F.sum("done").alias("done"), F.sum("planned").alias("planned")
