@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from routemeter.functions.measures import measure
 from routemeter.functions.names import clean_name
-from routemeter.operators.dimensions import with_area
+from routemeter.operators.dimensions import join_on_leader, with_area
+from routemeter.operators.visits import on_route_visits, without_holidays
 from routemeter.plans.inputs import Inputs
 
 
@@ -57,9 +58,14 @@ def area_worker_months(inp: Inputs) -> DataFrame:
 def active_workers(inp: Inputs, relative_error: float = 0.01) -> DataFrame:
     """month, area, workers: approximate distinct named workers with eligible rows.
 
-    HyperLogLog++ sketches merge map-side, so no (area, worker) list is shuffled."""
-    team = inp.team.withColumn("worker", clean_name(F.col("worker"))).where(F.col("worker").isNotNull())
-    daily = with_area(team, inp.tables.leader_areas, inp.settings, False, inp.area_map)
-    return daily.groupBy(F.trunc("visit_day", "month").alias("month"), "area").agg(
-        F.approx_count_distinct("worker", relative_error).cast("long").alias("workers")
+    The visits are sketched as they are read: holidays and areas are small enough to join
+    on the way, and the HyperLogLog++ sketches merge map-side, so that the shuffle holds
+    one sketch per task, month and area instead of a list of workers."""
+    t = inp.tables
+    visits = on_route_visits(t.visits, inp.settings, inp.scope.bounds).select("visit_day", "leader", "worker")
+    counted = without_holidays(visits, t.holidays, inp.settings, inp.holiday_days)
+    placed = join_on_leader(counted, inp.area_map, "inner", inp.settings)
+    sketched = placed.groupBy(F.trunc("visit_day", "month").alias("month"), "area").agg(
+        F.approx_count_distinct(clean_name(F.col("worker")), relative_error).cast("long").alias("workers")
     )
+    return sketched.where("workers > 0")
