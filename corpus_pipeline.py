@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routemeter.llm.languages import fit_language_model, keep_known_languages
 from routemeter.llm.mixing import in_stream_order
-from routemeter.llm.packing import pack_documents
+from routemeter.llm.packing import training_sequences
 from routemeter.llm.samples import is_held_out
 from routemeter.llm.simhash import drop_near_duplicates
 from routemeter.llm.toxicity import fit_toxicity_model, keep_civil, known_labels
@@ -39,8 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token pieces and their places in sequences."""
-    return pack_documents(docs)
+    """Sequences of token ids, numbered in the order of the stream."""
+    return training_sequences(docs)
 
 
 STAGES = [("toxicity", civil), ("language", in_a_language), ("near duplicates", distinct), ("mixing", mixed), ("packing", packed)]

@@ -5,31 +5,38 @@ the least free space that still holds them. A bitset keyed by free space finds i
 step. A fixed number of sequences is open; when one more is needed, the fullest closes.
 Pieces wait in a small queue that hands out its longest first, since short ones fill gaps.
 
-Every task packs the pieces of its own part of the table. What its open sequences hold at
-the end, if they have much free space, is packed once more, in fewer tasks."""
+Documents keep the order of their table, which may be a mixed stream. Contiguous ranges of it
+are packed one by one. What a range's open sequences hold at its end, if they have much free
+space, is packed once more with that of its neighbours. A sequence's number is the place of
+its first piece, so sequences read by number follow the stream."""
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from routemeter.llm.batches import small_batches
-from routemeter.sources.storage import shared_dir
+from routemeter.llm.batches import ROWS, small_batches
+from routemeter.llm.stored_order import with_positions
+from routemeter.sources.storage import new_folder
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 4096
 QUEUE = 1000
 END_ID = 0
-#: Open sequences with less free space than this at the end of a task stay as they are.
+#: Documents in a range of the stream.
+RANGE = 10_000
+#: Open sequences with less free space than this at the end of a range stay as they are.
 WORTH_FILLING = 32
 PIECES_PER_TASK = 4000
 CACHED_WORDS = 250_000
@@ -80,12 +87,14 @@ def word_ids(path: str) -> WordIds:
 
 
 class BestFit:
-    """Open sequences, by free space. ``place`` gives each piece a sequence and an offset."""
+    """Open sequences, by free space. ``place`` gives each piece a sequence and an offset;
+    ``closed`` lists the sequences that take no more."""
 
     def __init__(self, capacity: int, most: int):
         self.capacity, self.most = capacity, most
         self.open: dict[int, list[int]] = {}
         self.free, self.held, self.made = 0, 0, 0
+        self.closed: list[int] = []
 
     def place(self, length: int) -> tuple[int, int]:
         fitting = self.free >> length
@@ -101,7 +110,9 @@ class BestFit:
             self.free |= 1 << left
             self.held += 1
             if self.held > self.most:
-                self._take((self.free & -self.free).bit_length() - 1)
+                self.closed.append(self._take((self.free & -self.free).bit_length() - 1))
+        else:
+            self.closed.append(sequence)
         return sequence, self.capacity - space
 
     def _take(self, space: int) -> int:
@@ -114,79 +125,119 @@ class BestFit:
         return sequence
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
-    """The token pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32`` and, if asked, ``ids``.
+def _piece_bits(capacity: int) -> int:
+    """Bits for the number of a piece in its document, as long as a text can be."""
+    return ((1 << 32) // capacity).bit_length()
+
+
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+    """The token pieces of every document: ``place`` in the stream, ``doc_id``, ``piece``,
+    ``start`` and ``ids`` as little-endian bytes.
 
     A document is its text's ids and an end id, so an empty or missing text is one token.
     Only documents longer than ``capacity`` are cut. Repeated rows are cut each."""
+    bits = _piece_bits(capacity)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer).encode
         for batch in small_batches(batches):
-            row, piece, start, length, crc, ids = [], [], [], [], [], []
-            for i, text in enumerate(batch.column("text")):
+            row, place, piece, start, ids = [], [], [], [], []
+            for i, (text, position) in enumerate(zip(batch.column("text"), batch.column("position").to_pylist())):
                 raw = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
                 for k, at in enumerate(range(0, len(raw), 4 * capacity)):
-                    part = raw[at : at + 4 * capacity]
-                    for column, value in ((row, i), (piece, k), (start, at // 4), (length, len(part) // 4), (crc, zlib.crc32(part))):
+                    for column, value in ((row, i), (place, (position << bits) + k), (piece, k), (start, at // 4), (ids, raw[at : at + 4 * capacity])):
                         column.append(value)
-                    if with_ids:
-                        ids.append(np.frombuffer(part, "<i4"))
-            arrays = [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            yield pa.RecordBatch.from_arrays(arrays + [pa.array(ids, pa.list_(pa.int32()))] * with_ids, names + ["ids"] * with_ids)
+            arrays = [pa.array(place, pa.int64()), batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["place", "doc_id", "piece", "start", "ids"])
 
-    slim = docs.select("doc_id", "text")
+    slim = with_positions(docs.select("doc_id", "text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
-    return slim.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
-
-
-def _pack(pieces: DataFrame, capacity: int, most: int, level: int, last: bool) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset``, both null where a piece should be packed anew."""
-    names = [c for c in pieces.columns if c not in ("task", "sequence_id", "offset")]
+    return slim.mapInArrow(cut, f"place long, doc_id {kind}, piece int, start long, ids binary")
+
+
+def _fill(pieces: Iterator[tuple], capacity: int, most: int, last: bool) -> Iterator[tuple[list[tuple], bool]]:
+    """The (piece, offset) pairs of every sequence of one range, and whether they should be
+    packed anew; such pieces come one by one."""
+    fit, held = BestFit(capacity, most), {}
+    for queue in batched(pieces, QUEUE):
+        for piece in sorted(queue, key=lambda p: len(p[-1]), reverse=True):
+            sequence, offset = fit.place(len(piece[-1]) // 4)
+            held.setdefault(sequence, []).append((piece, offset))
+            while fit.closed:
+                yield held.pop(fit.closed.pop()), False
+    for space, same in fit.open.items():
+        for sequence in same:
+            if last or space < WORTH_FILLING:
+                yield held.pop(sequence), False
+            else:
+                yield from (([(piece, 0)], True) for piece, _ in held.pop(sequence))
+
+
+def _pack(pieces: DataFrame, capacity: int, most: int, last: bool) -> DataFrame:
+    """``sequence_id``, ``ids``, ``parts`` and whether to pack them ``again``."""
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+    schema = StructType.fromDDL(f"sequence_id long, again boolean, ids binary, parts array<struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>>")
+    arrow, bits = to_arrow_schema(schema), _piece_bits(capacity)
+
+    def sequence(held: list[tuple], again: bool) -> dict:
+        parts = [{"doc_id": d, "piece": k, "start": start, "length": len(ids) // 4, "offset": offset} for (_, d, k, start, ids), offset in held]
+        return {"sequence_id": min(p[0] for p, _ in held), "again": again, "ids": b"".join(p[-1] for p, _ in held), "parts": parts}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fit, held, places = BestFit(capacity, most), [], []
-        for batch in batches:
-            lengths = batch.column("length").to_pylist()
-            for at in range(0, len(lengths), QUEUE):
-                queue = range(at, min(at + QUEUE, len(lengths)))
-                placed = {i: fit.place(lengths[i]) for i in sorted(queue, key=lengths.__getitem__, reverse=True)}
-                places += map(placed.__getitem__, queue)
-            held.append(batch)
-        again = set() if last else {s for space, same in fit.open.items() if space >= WORTH_FILLING for s in same}
-        at = 0
-        for batch in held:
-            own = places[at : at + batch.num_rows]
-            at += batch.num_rows
-            first = (level << 60) + (batch.column("task")[0].as_py() << 32) if batch.num_rows else 0
-            ids = pa.array([None if s in again else first + s for s, _ in own], pa.int64())
-            offsets = pa.array([None if s in again else o for s, o in own], pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), ids, offsets], [*names, "sequence_id", "offset"])
-
-    kinds = ", ".join(f"`{n}` {pieces.schema[n].dataType.simpleString()}" for n in names)
-    return pieces.withColumn("task", F.spark_partition_id()).mapInArrow(pack, f"{kinds}, sequence_id long, offset long")
+        rows = (row for b in small_batches(batches) for row in zip(*(b.column(c).to_pylist() for c in ("place", "doc_id", "piece", "start", "ids"))))
+        ranges = groupby(rows, key=lambda p: None if last else (p[0] >> bits) // RANGE)
+        filled = (sequence(*x) for _, same in ranges for x in _fill(same, capacity, most, last))
+        for some in batched(filled, ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), arrow)
+
+    return pieces.mapInArrow(pack, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` and ``offset`` of each, by ``length``."""
-    shared_dir(pieces.sparkSession)
-    once = _pack(pieces, capacity, open_sequences, 0, last=False).checkpoint()
-    left = once.where("sequence_id is null")
+    """The sequences that hold ``pieces``: ``sequence_id``, ``ids`` as little-endian bytes,
+    and ``parts``, the place of every piece in its document and in the sequence."""
+    folder = new_folder(pieces.sparkSession, "packed")
+    _pack(pieces, capacity, open_sequences, last=False).write.parquet(folder)
+    once = pieces.sparkSession.read.parquet(folder)
+    left = once.where("again").select(F.col("sequence_id").alias("place"), "parts", "ids")
+    left = left.select("place", *[F.col("parts")[0][c].alias(c) for c in ("doc_id", "piece", "start")], "ids")
     tasks = max(1, round(left.count() / PIECES_PER_TASK))
-    return once.where("sequence_id is not null").union(_pack(left.repartition(tasks), capacity, open_sequences, 1, last=True))
+    refilled = _pack(left.repartitionByRange(tasks, "place").sortWithinPartitions("place"), capacity, open_sequences, last=True)
+    return once.where("not again").union(refilled).drop("again")
+
 
+def packed_sequences(packed: DataFrame) -> DataFrame:
+    """The sequences for training: ``sequence_id``, ``ids``, the ``doc_ids`` they hold and the
+    ``offsets`` at which these begin."""
 
-def packed_sequences(placed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id``, ``ids`` and the ``doc_ids`` they hold,
-    from placed pieces with their ids."""
-    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids = pa.array([np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("ids")], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), ids, batch.column("doc_ids"), batch.column("offsets")], ["sequence_id", "ids", "doc_ids", "offsets"])
 
+    slim = packed.select("sequence_id", "ids", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    return slim.mapInArrow(listed, f"sequence_id long, ids array<int>, doc_ids {slim.schema['doc_ids'].dataType.simpleString()}, offsets array<long>")
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of every document goes. ``tokenizer`` is a file, by default
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+
+def piece_places(packed: DataFrame) -> DataFrame:
+    """Where every piece of every document went, with a checksum of the ids found there."""
+    part = packed.select("sequence_id", "ids", F.explode("parts").alias("part")).select("part.*", "sequence_id", "ids")
+    ids = F.expr("substring(ids, cast(4 * offset + 1 as int), cast(4 * length as int))")
+    return part.select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "offset")
+
+
+def _packed(docs: DataFrame, tokenizer: str | None, capacity: int) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(cut_documents(docs, tokenizer, capacity, with_ids=False), capacity)
+    return pack_pieces(cut_documents(docs, tokenizer, capacity), capacity)
+
+
+def training_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """All documents as sequences of token ids, numbered in the order of the table.
+    ``tokenizer`` is a file, by default ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names."""
+    return packed_sequences(_packed(docs, tokenizer, capacity))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """Where every piece of every document is in the sequences of ``training_sequences``."""
+    return piece_places(_packed(docs, tokenizer, capacity))

@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -69,6 +70,16 @@ def test_sequences_hold_their_documents(spark, tokenizer):
     assert sorted(held) == list(range(30))
 
 
+def test_the_pipeline_ends_in_sequences_of_all_token_ids(spark, tokenizer):
+    found = corpus_pipeline.packed(spark, documents(spark), "").collect()
+    pieces = []
+    for r in found:
+        assert r.offsets[0] == 0 and len(r.ids) <= 2048
+        pieces += [(d or -1, tuple(r.ids[a:b])) for d, a, b in zip(r.doc_ids, r.offsets, [*r.offsets[1:], len(r.ids)])]
+    want = [(d or -1, tuple(x[i : i + 2048])) for d, text, *_ in texts() for x in [ids(tokenizer, text)] for i in range(0, len(x), 2048)]
+    assert sorted(pieces) == sorted(want)
+
+
 def test_the_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
     assert [fit.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
