@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from odd_rows import documents, empty, texts
 from tokenizers import Tokenizer
 
-from routemeter.llm.packing import BestFit, cut_documents, pack_documents, pack_pieces, packed_sequences, word_ids
+from routemeter.llm.packing import BestFit, cut_documents, pack_documents, pack_pieces, packed_sequences, training_sequences, word_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -80,6 +80,15 @@ def test_the_pipeline_ends_in_sequences_of_all_token_ids(spark, tokenizer):
     assert sorted(pieces) == sorted(want)
 
 
+def test_sequences_are_numbered_in_the_order_of_the_stored_stream(spark, tmp_path):
+    # Later files are larger, and Spark reads large files first. No two texts share a sequence.
+    stream = spark.range(0, 400, 1, 4).where("id % (4 - id div 100) = 0").selectExpr("id as doc_id", "repeat('house ', 69) as text")
+    stream.write.parquet(str(tmp_path / "stream"))
+    stored = spark.read.parquet(str(tmp_path / "stream"))
+    found = training_sequences(stored, PATH, 128).orderBy("sequence_id").collect()
+    assert [r.doc_ids for r in found] == [[i] for i in range(400) if i % (4 - i // 100) == 0]
+
+
 def test_the_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
     assert [fit.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
