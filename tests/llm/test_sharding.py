@@ -36,6 +36,16 @@ def test_only_copies_still_come_out_even(spark):
     check(rows, document_shards(documents(spark, rows), 4).collect(), 4)
 
 
+def test_pairs_come_together_when_all_rows_are_copies(spark):
+    rows = [(i, f"text {i // 2}", "en", "s") for i in range(1600)]
+    found = document_shards(documents(spark, rows), 4).collect()
+    check(rows, found, 4)
+    places = defaultdict(set)
+    for r in found:
+        places[r.doc_id // 2].add(r.shard)
+    assert sum(len(p) > 1 for p in places.values()) <= 8  # at most a few at the shards' ends
+
+
 def test_empty_table(spark):
     assert document_shards(empty(spark)).count() == 0
 
