@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routemeter.llm import inner_products, languages, licences, mixing, packing, sharding, simhash, toxicity
+from routemeter.llm import inner_products, languages, licences, mixing, packing, ranked_search, secret_scan, sharding, simhash, toxicity, whitening
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -49,3 +49,18 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return simhash.document_duplicates(_read(spark, tables, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding on the eight widest directions of the table, with unit variance."""
+    return whitening.whitened_embeddings(_read(spark, tables, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds passwords, tokens and keys."""
+    return secret_scan.document_secrets(_read(spark, tables, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents closest in words to every benchmark item."""
+    return ranked_search.ranked_documents(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
