@@ -10,7 +10,12 @@ ROWS = 256
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``."""
+    """The same rows in batches of at most ``rows``.
+
+    Arrow keeps the memory of batches that are done. It is given back each time, since a
+    worker that waits for its next task would hold it from all others."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

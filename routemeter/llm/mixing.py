@@ -23,6 +23,8 @@ from routemeter.sources.storage import shared_dir
 PERIOD = 1000
 BLOCK_BYTES = 1 << 16
 TEMPER = 0.5
+#: Documents in one partition of the ordered stream.
+PARTITION_ROWS = 10_000
 
 
 def block_quotas(weights: dict, period: int = PERIOD) -> dict:
@@ -90,10 +92,14 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int =
 def in_stream_order(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     """All ``docs`` with their columns, written in the order of the mixed stream.
 
-    Repeated rows take the positions of their copies in any order."""
-    places = mix_sources(docs, weights).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.min("position").alias("_position"))
-    placed = docs.withColumn("_text_hash", F.xxhash64("text")).join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    return placed.repartitionByRange("_position").sortWithinPartitions("_position").select(*docs.columns)
+    Repeated rows take the positions of their copies in any order. Positions have no gaps,
+    so a row's partition follows from its own."""
+    places = mix_sources(docs, weights).groupBy("doc_id", "text_hash").agg(F.min("position").alias("position"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    placed = rows.join(places, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    parts = -(-docs.count() // PARTITION_ROWS) or 1
+    dealt = placed.repartitionById(parts, F.expr(f"cast(position div {PARTITION_ROWS} as int)"))
+    return dealt.sortWithinPartitions("position").select("row.*")
 
 
 def document_order(docs: DataFrame) -> DataFrame:

@@ -124,18 +124,19 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``bits`` and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``bits``, ``component_id`` and ``root`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own
     included (missing ids count only where a group has no other). Empty and missing texts
-    have fingerprint zero and link to each other like any."""
+    have fingerprint zero and link to each other like any. ``root`` is the smallest
+    fingerprint of the group, and tells groups apart even where ids are used twice."""
     shared_dir(docs.sparkSession)
     marked = with_fingerprints(docs, words).checkpoint()
     prints = marked.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
     roots = connected_components(linked_fingerprints(prints.select("bits")))
     rooted = prints.join(roots, prints.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.select("bits", "root").join(named, "root").drop("root"), "bits").select("doc_id", "text_hash", "bits", "component_id")
+    return marked.join(rooted.select("bits", "root").join(named, "root"), "bits").select("doc_id", "text_hash", "bits", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -143,14 +144,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
 
     Of repeated rows, and of texts under one id, one stays. A group in which no document
     has an id keeps one as well."""
-    groups = near_duplicate_groups(docs, words)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "bits")
-    chosen = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("bits")).alias("_own")).agg(F.min(order).alias("_kept"))
-    chosen = chosen.select(F.col("_kept.doc_id").alias("_id"), F.col("_kept.text_hash").alias("_hash")).distinct()
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    kept = marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))).drop("_id", "_hash")
-    copy = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
-    return kept.withColumn("_copy", F.row_number().over(copy)).where("_copy = 1").select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    chosen = near_duplicate_groups(docs, words).groupBy("root").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    kept = rows.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    copy = Window.partitionBy("doc_id", "hash").orderBy("hash")
+    return kept.withColumn("copy", F.row_number().over(copy)).where("copy = 1").select("row.*")
 
 
 def document_duplicates(docs: DataFrame) -> DataFrame:

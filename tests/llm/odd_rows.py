@@ -7,7 +7,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 #: Columns beyond those of documents, named like columns that operators add.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string, position long, bits string, `key` string, length int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, shard string, position long, bits string, `key` string, length int, _id string, _hash int, _part int, row string, hash int"
 WORDS = {
     "en": "the of and house water light over green seventeen running there which",
     "de": "der die und haus wasser licht über grün siebzehn laufen dort welche",
@@ -36,7 +36,7 @@ def texts(seed: int = 3, n: int = 60) -> list[tuple]:
 
 def documents(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame:
     rows = texts() if rows is None else rows
-    return spark.createDataFrame([(*r, len(r[1] or ""), "x", "y", 1, "z", "k", 2) for r in rows], SCHEMA).repartition(4)
+    return spark.createDataFrame([(*r, len(r[1] or ""), "x", "y", 1, "z", "k", 2, "i", 3, 4, "r", 5) for r in rows], SCHEMA).repartition(4)
 
 
 def empty(spark: SparkSession) -> DataFrame:
