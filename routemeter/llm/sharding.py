@@ -5,8 +5,8 @@ starts on a shard, all shards being equally full. In each round, joins find for
 of neighbours the shard with most of them, the others ask to move there, and quotas per
 pair of shards admit only as many as there is room for: a shard may fill up with linked
 documents a little beyond its even share of all rows, or shards swap. Ties between shards are
-broken by a hash, so that there are wishes both ways. Rounds go on until none is admitted;
-each move brings more neighbours together, so they end. What a shard then has beyond its
+broken by a hash, so that there are wishes both ways. Rounds go on while they move more than
+a small part of the linked documents. What a shard then has beyond its
 share goes to others, text by text, and documents without neighbours fill every shard.
 
 Neighbours on one shard are alike, so the rounds work on counts per (text, shard): at most
@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemeter.llm.numbering import number_rows, running_sum
+from routemeter.llm.written import written
 from routemeter.sources.storage import shared_dir
 
 SHARDS = 16
 #: Part of its share by which a shard may be too full between rounds.
 SLACK = 0.01
+#: A round that moves a smaller part of the linked documents than this hardly helps.
+LEAST_MOVED = 0.005
 
 
 def _quotas(asked: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
@@ -47,13 +50,14 @@ def _loads(counts: DataFrame) -> dict[int, int]:
 def _moved(counts: DataFrame, moves: DataFrame) -> DataFrame:
     """``counts`` after ``moves`` (text_id, shard, goal, moved)."""
     changes = counts.union(moves.select("text_id", "shard", -F.col("moved"))).union(moves.select("text_id", "goal", "moved"))
-    return changes.groupBy("text_id", "shard").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
+    return changes.groupBy("text_id", "shard").agg(F.sum("n").alias("n")).where("n > 0").transform(written)
 
 
 def _propagate(counts: DataFrame, share: list[int]) -> DataFrame:
     """``counts`` (text_id, shard, n) after all rounds. A round prefers shards with room,
-    unless the last one did so in vain; when neither kind admits a move, none is left."""
+    unless the last one hardly moved any; when neither kind does, the rounds end."""
     spark, shards, turn, idle = counts.sparkSession, len(share), 0, 0
+    linked = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     while idle < 2:
         load = _loads(counts)
         room = [max(0, n + int(SLACK * n) - load.get(s, 0)) for s, n in enumerate(share)]
@@ -62,7 +66,7 @@ def _propagate(counts: DataFrame, share: list[int]) -> DataFrame:
         wishes = counts.withColumn("_best", best).where("shard != _best.shard and n <= _best.n").select("text_id", "shard", F.col("_best.shard").alias("goal"), "n")
         asked = {(r.shard, r.goal): r.n for r in wishes.groupBy("shard", "goal").agg(F.sum("n").alias("n")).collect()}
         quota = _quotas(asked, room)
-        turn, idle = turn + 1, 0 if quota else idle + 1
+        turn, idle = turn + 1, 0 if sum(quota.values()) > LEAST_MOVED * linked else idle + 1
         if quota:
             admitted = spark.createDataFrame([(a, b, n) for (a, b), n in quota.items()], "shard int, goal int, quota long")
             queued = running_sum(wishes.join(F.broadcast(admitted), ["shard", "goal"]), ["shard", "goal"], ["text_id"], F.col("n"), "before")

@@ -1,10 +1,12 @@
 """Shards: exact row counts, whole tables, and equal texts together."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 from odd_rows import documents, empty, texts
 
+from routemeter.llm import sharding
 from routemeter.llm.sharding import _quotas, document_shards
 
 
@@ -46,6 +48,14 @@ def test_pairs_come_together_when_all_rows_are_copies(spark):
     assert sum(len(p) > 1 for p in places.values()) <= 8  # at most a few at the shards' ends
 
 
+def test_rounds_end_soon_when_copies_are_skewed(spark, monkeypatch):
+    chance, rounds = random.Random(1), []
+    monkeypatch.setattr(sharding, "_quotas", lambda asked, room: rounds.append(_quotas(asked, room)) or rounds[-1])
+    rows = [(i, f"text {int(2600 * chance.random() ** 4)}", "en", "s") for i in range(6000)]
+    check(rows, document_shards(documents(spark, rows), 16).collect(), 16)
+    assert len(rounds) <= 12
+
+
 def test_empty_table(spark):
     assert document_shards(empty(spark)).count() == 0
 
