@@ -12,10 +12,11 @@ its first piece, so sequences read by number follow the stream."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import batched, groupby
 
 import numpy as np
@@ -41,22 +42,33 @@ WORTH_FILLING = 32
 PIECES_PER_TASK = 4000
 CACHED_WORDS = 250_000
 
+#: A piece's place in the stream, document, number there, first token there, and ids.
+Piece = tuple[int, object, int, int, bytes]
+
 #: Texts in which a full stop or comma is not a token of its own, or that need care as a
 #: whole: separators that are no white space to the tokenizer, special tokens, sigma.
 _JOINED_MARKS = re.compile(r"(?:[^\w\s]|_)[.,]|[.,](?:[^\w\s]|_)")
 _WHOLE = re.compile("[\x1c-\x1fΣ]|<\\|")
+#: What a tokenizer must do with a text for its words to be tokens of their own.
+_WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordIds(dict):
     """A tokenizer's ids of white-space separated words, as little-endian bytes.
 
-    The tokenizer splits at white space first, so a text's ids are those of its words one
-    after the other, and the ids of frequent words are remembered."""
+    If the tokenizer lower-cases texts and splits them at white space first, a text's ids are
+    those of its words one after the other, and the ids of frequent words are remembered.
+    Any other tokenizer gets whole texts."""
 
     def __init__(self, path: str):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        steps = json.loads(self.tokenizer.to_str())
+        normalizers = [n["type"] for n in (steps["normalizer"] or {}).get("normalizers", [])]
+        splitters = (steps["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        self.by_words = normalizers == _WORD_NORMALIZERS and splitters[0].get("pattern") == {"Regex": _WORD_PATTERN}
         self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: str) -> bytes:
@@ -72,7 +84,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as the tokenizer gives them for it."""
-        if _WHOLE.search(text):
+        if not self.by_words or _WHOLE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         text = text.lower()
         if not _JOINED_MARKS.search(text):
@@ -130,32 +142,22 @@ def _piece_bits(capacity: int) -> int:
     return ((1 << 32) // capacity).bit_length()
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """The token pieces of every document: ``place`` in the stream, ``doc_id``, ``piece``,
-    ``start`` and ``ids`` as little-endian bytes.
+def _cut_texts(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> Iterator[Piece]:
+    """The token pieces of every document (``doc_id``, ``text``, ``position``)."""
+    encode, bits = word_ids(tokenizer).encode, _piece_bits(capacity)
+    for batch in small_batches(batches):
+        for text, doc_id, position in zip(batch.column("text"), batch.column("doc_id").to_pylist(), batch.column("position").to_pylist()):
+            raw = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
+            for k, at in enumerate(range(0, len(raw), 4 * capacity)):
+                yield (position << bits) + k, doc_id, k, at // 4, raw[at : at + 4 * capacity]
 
-    A document is its text's ids and an end id, so an empty or missing text is one token.
-    Only documents longer than ``capacity`` are cut. Repeated rows are cut each."""
-    bits = _piece_bits(capacity)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer).encode
-        for batch in small_batches(batches):
-            row, place, piece, start, ids = [], [], [], [], []
-            for i, (text, position) in enumerate(zip(batch.column("text"), batch.column("position").to_pylist())):
-                raw = encode(text.as_py() or "") + END_ID.to_bytes(4, "little")
-                for k, at in enumerate(range(0, len(raw), 4 * capacity)):
-                    for column, value in ((row, i), (place, (position << bits) + k), (piece, k), (start, at // 4), (ids, raw[at : at + 4 * capacity])):
-                        column.append(value)
-            arrays = [pa.array(place, pa.int64()), batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["place", "doc_id", "piece", "start", "ids"])
+def _stored_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    for batch in small_batches(batches):
+        yield from zip(*(batch.column(c).to_pylist() for c in ("place", "doc_id", "piece", "start", "ids")))
 
-    slim = with_positions(docs.select("doc_id", "text"))
-    kind = slim.schema["doc_id"].dataType.simpleString()
-    return slim.mapInArrow(cut, f"place long, doc_id {kind}, piece int, start long, ids binary")
 
-
-def _fill(pieces: Iterator[tuple], capacity: int, most: int, last: bool) -> Iterator[tuple[list[tuple], bool]]:
+def _fill(pieces: Iterator[Piece], capacity: int, most: int, last: bool) -> Iterator[tuple[list[tuple], bool]]:
     """The (piece, offset) pairs of every sequence of one range, and whether they should be
     packed anew; such pieces come one by one."""
     fit, held = BestFit(capacity, most), {}
@@ -173,9 +175,12 @@ def _fill(pieces: Iterator[tuple], capacity: int, most: int, last: bool) -> Iter
                 yield from (([(piece, 0)], True) for piece, _ in held.pop(sequence))
 
 
-def _pack(pieces: DataFrame, capacity: int, most: int, last: bool) -> DataFrame:
-    """``sequence_id``, ``ids``, ``parts`` and whether to pack them ``again``."""
-    kind = pieces.schema["doc_id"].dataType.simpleString()
+def _pack(rows: DataFrame, pieces: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]], capacity: int, most: int, last: bool) -> DataFrame:
+    """``sequence_id``, ``ids``, ``parts`` and whether to pack them ``again``.
+
+    Each task makes its ``pieces`` from its ``rows`` as it goes, so that the ids of a text
+    pass no further process on their way into a sequence."""
+    kind = rows.schema["doc_id"].dataType.simpleString()
     schema = StructType.fromDDL(f"sequence_id long, again boolean, ids binary, parts array<struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>>")
     arrow, bits = to_arrow_schema(schema), _piece_bits(capacity)
 
@@ -184,26 +189,30 @@ def _pack(pieces: DataFrame, capacity: int, most: int, last: bool) -> DataFrame:
         return {"sequence_id": min(p[0] for p, _ in held), "again": again, "ids": b"".join(p[-1] for p, _ in held), "parts": parts}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in small_batches(batches) for row in zip(*(b.column(c).to_pylist() for c in ("place", "doc_id", "piece", "start", "ids"))))
-        ranges = groupby(rows, key=lambda p: None if last else (p[0] >> bits) // RANGE)
+        ranges = groupby(pieces(batches), key=lambda p: None if last else (p[0] >> bits) // RANGE)
         filled = (sequence(*x) for _, same in ranges for x in _fill(same, capacity, most, last))
         for some in batched(filled, ROWS):
             yield pa.RecordBatch.from_pylist(list(some), arrow)
 
-    return pieces.mapInArrow(pack, schema)
+    return rows.mapInArrow(pack, schema)
+
 
+def pack_texts(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
+    """The sequences that hold all ``docs``: ``sequence_id``, ``ids`` as little-endian bytes,
+    and ``parts``, the place of every piece in its document and in the sequence.
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """The sequences that hold ``pieces``: ``sequence_id``, ``ids`` as little-endian bytes,
-    and ``parts``, the place of every piece in its document and in the sequence."""
-    folder = new_folder(pieces.sparkSession, "packed")
-    _pack(pieces, capacity, open_sequences, last=False).write.parquet(folder)
-    once = pieces.sparkSession.read.parquet(folder)
+    A document is its text's ids and an end id, so an empty or missing text is one token.
+    Only documents longer than ``capacity`` are cut. Repeated rows are packed each."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = new_folder(docs.sparkSession, "packed")
+    slim = with_positions(docs.select("doc_id", "text"))
+    _pack(slim, partial(_cut_texts, tokenizer=tokenizer, capacity=capacity), capacity, open_sequences, last=False).write.parquet(folder)
+    once = docs.sparkSession.read.parquet(folder)
     left = once.where("again").select(F.col("sequence_id").alias("place"), "parts", "ids")
     left = left.select("place", *[F.col("parts")[0][c].alias(c) for c in ("doc_id", "piece", "start")], "ids")
     tasks = max(1, round(left.count() / PIECES_PER_TASK))
-    refilled = _pack(left.repartitionByRange(tasks, "place").sortWithinPartitions("place"), capacity, open_sequences, last=True)
-    return once.where("not again").union(refilled).drop("again")
+    near = left.repartitionByRange(tasks, "place").sortWithinPartitions("place")
+    return once.where("not again").union(_pack(near, _stored_pieces, capacity, open_sequences, last=True)).drop("again")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -226,18 +235,13 @@ def piece_places(packed: DataFrame) -> DataFrame:
     return part.select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "offset")
 
 
-def _packed(docs: DataFrame, tokenizer: str | None, capacity: int) -> DataFrame:
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(cut_documents(docs, tokenizer, capacity), capacity)
-
-
 def training_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """All documents as sequences of token ids, numbered in the order of the table.
     ``tokenizer`` is a file, by default ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names."""
-    return packed_sequences(_packed(docs, tokenizer, capacity))
+    return packed_sequences(pack_texts(docs, tokenizer, capacity))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Where every piece of every document is in the sequences of ``training_sequences``."""
-    return piece_places(_packed(docs, tokenizer, capacity))
+    return piece_places(pack_texts(docs, tokenizer, capacity))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from odd_rows import documents, empty, texts
 from tokenizers import Tokenizer
 
-from routemeter.llm.packing import BestFit, cut_documents, pack_documents, pack_pieces, packed_sequences, training_sequences, word_ids
+from routemeter.llm.packing import BestFit, pack_documents, pack_texts, packed_sequences, training_sequences, word_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -34,6 +34,14 @@ def test_word_by_word_ids_equal_those_of_the_text(text):
         assert np.frombuffer(word_ids(PATH).encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
 
 
+def test_ids_of_another_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    other = Tokenizer.from_file(path)
+    rows = [(1, "Hello World, again.  It's  HERE", "en", "s"), (2, None, None, None), (3, "É 😀 x_y", "en", "s")]
+    for r in training_sequences(documents(spark, rows), path, 32).collect():
+        assert r.ids == [i for d in r.doc_ids for i in ids(other, next(t for n, t, *_ in rows if n == d))]
+
+
 def test_all_pieces_of_odd_rows_are_placed_once(spark, tokenizer):
     found = pack_documents(documents(spark)).collect()
     want = []
@@ -57,7 +65,7 @@ def test_all_pieces_of_odd_rows_are_placed_once(spark, tokenizer):
 
 def test_sequences_hold_their_documents(spark, tokenizer):
     rows = [(i, f"house number {i}", "en", "s") for i in range(30)]
-    placed = pack_pieces(cut_documents(documents(spark, rows), PATH, 64), 64)
+    placed = pack_texts(documents(spark, rows), PATH, 64)
     held = []
     for r in packed_sequences(placed).collect():
         at = 0
@@ -89,6 +97,23 @@ def test_sequences_are_numbered_in_the_order_of_the_stored_stream(spark, tmp_pat
     assert [r.doc_ids for r in found] == [[i] for i in range(400) if i % (4 - i // 100) == 0]
 
 
+@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 6))
+def test_every_piece_goes_where_it_fits_best(lengths, most):
+    fit, open_ones, closed = BestFit(40, most), {}, []
+    for length in lengths:
+        fitting = [free for free in open_ones.values() if free >= length]
+        sequence, offset = fit.place(length)
+        assert 40 - offset == (min(fitting) if fitting else 40) and (sequence in open_ones) == bool(fitting)
+        open_ones[sequence] = 40 - offset - length
+        if len(open_ones) - (not open_ones[sequence]) > most:
+            closed.append(min(free for free in open_ones.values() if free))
+        for s in fit.closed:
+            left = open_ones.pop(s)
+            assert not left or left == closed.pop()
+        fit.closed.clear()
+    assert not closed
+
+
 def test_the_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
     assert [fit.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
