@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 ROWS = 256
 
@@ -25,3 +27,17 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterat
             yield batch.slice(at, rows)
         del batch
         give_back_memory()
+
+
+@contextmanager
+def small_transfers(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs that run within this block hand rows to Python in batches of at most ``rows``.
+
+    Executors hold a batch on both sides, which for long texts is most of their memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

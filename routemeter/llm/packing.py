@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from routemeter.llm.batches import ROWS, small_batches
+from routemeter.llm.batches import ROWS, small_batches, small_transfers
 from routemeter.llm.stored_order import with_positions
 from routemeter.sources.storage import new_folder
 
@@ -154,7 +154,8 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int)
 
 def _stored_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     for batch in small_batches(batches):
-        yield from zip(*(batch.column(c).to_pylist() for c in ("place", "doc_id", "piece", "start", "ids")))
+        ids = (x.as_py() if isinstance(x, pa.BinaryScalar) else x.values.to_numpy().tobytes() for x in batch.column("ids"))
+        yield from zip(*(batch.column(c).to_pylist() for c in ("place", "doc_id", "piece", "start")), ids)
 
 
 def _fill(pieces: Iterator[Piece], capacity: int, most: int, last: bool) -> Iterator[tuple[list[tuple], bool]]:
@@ -175,18 +176,19 @@ def _fill(pieces: Iterator[Piece], capacity: int, most: int, last: bool) -> Iter
                 yield from (([(piece, 0)], True) for piece, _ in held.pop(sequence))
 
 
-def _pack(rows: DataFrame, pieces: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]], capacity: int, most: int, last: bool) -> DataFrame:
+def _pack(rows: DataFrame, pieces: Callable[[Iterator[pa.RecordBatch]], Iterator[Piece]], ids: str, capacity: int, most: int, last: bool) -> DataFrame:
     """``sequence_id``, ``ids``, ``parts`` and whether to pack them ``again``.
 
     Each task makes its ``pieces`` from its ``rows`` as it goes, so that the ids of a text
     pass no further process on their way into a sequence."""
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"sequence_id long, again boolean, ids binary, parts array<struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>>")
+    schema = StructType.fromDDL(f"sequence_id long, again boolean, ids {ids}, parts array<struct<doc_id: {kind}, piece: int, start: long, length: long, offset: long>>")
     arrow, bits = to_arrow_schema(schema), _piece_bits(capacity)
 
     def sequence(held: list[tuple], again: bool) -> dict:
         parts = [{"doc_id": d, "piece": k, "start": start, "length": len(ids) // 4, "offset": offset} for (_, d, k, start, ids), offset in held]
-        return {"sequence_id": min(p[0] for p, _ in held), "again": again, "ids": b"".join(p[-1] for p, _ in held), "parts": parts}
+        whole = b"".join(p[-1] for p, _ in held)
+        return {"sequence_id": min(p[0] for p, _ in held), "again": again, "ids": whole if ids == "binary" else np.frombuffer(whole, "<i4"), "parts": parts}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = groupby(pieces(batches), key=lambda p: None if last else (p[0] >> bits) // RANGE)
@@ -197,35 +199,24 @@ def _pack(rows: DataFrame, pieces: Callable[[Iterator[pa.RecordBatch]], Iterator
     return rows.mapInArrow(pack, schema)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """The sequences that hold all ``docs``: ``sequence_id``, ``ids`` as little-endian bytes,
-    and ``parts``, the place of every piece in its document and in the sequence.
+def pack_texts(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, ids: str = "array<int>") -> DataFrame:
+    """The sequences that hold all ``docs``: ``sequence_id``, their ``ids`` (``array<int>``, or
+    ``binary`` for little-endian bytes), and ``parts``, the place of every piece in its
+    document and in the sequence.
 
     A document is its text's ids and an end id, so an empty or missing text is one token.
     Only documents longer than ``capacity`` are cut. Repeated rows are packed each."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = new_folder(docs.sparkSession, "packed")
     slim = with_positions(docs.select("doc_id", "text"))
-    _pack(slim, partial(_cut_texts, tokenizer=tokenizer, capacity=capacity), capacity, open_sequences, last=False).write.parquet(folder)
+    with small_transfers(docs.sparkSession):
+        _pack(slim, partial(_cut_texts, tokenizer=tokenizer, capacity=capacity), ids, capacity, OPEN_SEQUENCES, last=False).write.parquet(folder)
     once = docs.sparkSession.read.parquet(folder)
     left = once.where("again").select(F.col("sequence_id").alias("place"), "parts", "ids")
     left = left.select("place", *[F.col("parts")[0][c].alias(c) for c in ("doc_id", "piece", "start")], "ids")
     tasks = max(1, round(left.count() / PIECES_PER_TASK))
     near = left.repartitionByRange(tasks, "place").sortWithinPartitions("place")
-    return once.where("not again").union(_pack(near, _stored_pieces, capacity, open_sequences, last=True)).drop("again")
-
-
-def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences for training: ``sequence_id``, ``ids``, the ``doc_ids`` they hold and the
-    ``offsets`` at which these begin."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            ids = pa.array([np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("ids")], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), ids, batch.column("doc_ids"), batch.column("offsets")], ["sequence_id", "ids", "doc_ids", "offsets"])
-
-    slim = packed.select("sequence_id", "ids", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    return slim.mapInArrow(listed, f"sequence_id long, ids array<int>, doc_ids {slim.schema['doc_ids'].dataType.simpleString()}, offsets array<long>")
+    return once.where("not again").union(_pack(near, _stored_pieces, ids, capacity, OPEN_SEQUENCES, last=True)).drop("again")
 
 
 def piece_places(packed: DataFrame) -> DataFrame:
@@ -236,12 +227,15 @@ def piece_places(packed: DataFrame) -> DataFrame:
 
 
 def training_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """All documents as sequences of token ids, numbered in the order of the table.
+    """All documents as sequences: ``sequence_id``, in the order of the table, their token
+    ``ids``, the ``doc_ids`` they hold and the ``offsets`` at which these begin.
+
     ``tokenizer`` is a file, by default ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names."""
-    return packed_sequences(pack_texts(docs, tokenizer, capacity))
+    packed = pack_texts(docs, tokenizer, capacity)
+    return packed.select("sequence_id", "ids", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Where every piece of every document is in the sequences of ``training_sequences``."""
-    return piece_places(pack_texts(docs, tokenizer, capacity))
+    return piece_places(pack_texts(docs, tokenizer, capacity, ids="binary"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from odd_rows import documents, empty, texts
 from tokenizers import Tokenizer
 
-from routemeter.llm.packing import BestFit, pack_documents, pack_texts, packed_sequences, training_sequences, word_ids
+from routemeter.llm.packing import BestFit, pack_documents, training_sequences, word_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -65,9 +65,8 @@ def test_all_pieces_of_odd_rows_are_placed_once(spark, tokenizer):
 
 def test_sequences_hold_their_documents(spark, tokenizer):
     rows = [(i, f"house number {i}", "en", "s") for i in range(30)]
-    placed = pack_texts(documents(spark, rows), PATH, 64)
     held = []
-    for r in packed_sequences(placed).collect():
+    for r in training_sequences(documents(spark, rows), PATH, 64).collect():
         at = 0
         for doc_id in r.doc_ids:
             own = ids(tokenizer, f"house number {doc_id}")
