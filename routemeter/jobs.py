@@ -25,6 +25,7 @@ from routemeter.settings import (
     DEFAULT_SETTINGS,
     Settings,
 )
+from routemeter.sources import stored_counts
 from routemeter.sources.current_visits import merge_visits, read_current
 from routemeter.sources.landing import land_visits, read_landed
 from routemeter.sources.schemas import LANDED_VISITS
@@ -749,6 +750,23 @@ def visits_upsert(
     return read_current(spark, path)
 
 
+def daily_counts_update(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    batch: str = "all",
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Bring the stored daily counts per leader and worker up to date with a batch of newly
+    synced visits, and return them. Only the days that the batch changes are rewritten, and a
+    ``batch`` counts once, however often it is applied. The state is a fresh folder under the
+    shared folder when none is given."""
+    t = _tables(spark, tables_dir)
+    path = state_dir or new_folder(spark, "daily-counts")
+    stored_counts.apply_batch(t.visits, path, batch, t.holidays, settings)
+    return stored_counts.read_counts(spark, path)
+
+
 #: The day on which today's area mapping took effect, when none is given.
 DEFAULT_EFFECTIVE_DATE = date(2026, 12, 1)
 

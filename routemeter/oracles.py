@@ -52,5 +52,6 @@ ORACLE_SQL: dict[str, str] = {
     "visits_upsert": q.EXPECTED_VISITS_UPSERT_SQL,
     "leader_area_periods_update": q.EXPECTED_LEADER_AREA_PERIODS_UPDATE_SQL,
     "area_restatement": q.EXPECTED_AREA_RESTATEMENT_SQL,
+    "daily_counts_update": q.EXPECTED_DAILY_COUNTS_UPDATE_SQL,
     "leader_name_repairs": q.EXPECTED_LEADER_NAME_REPAIRS_SQL,
 }

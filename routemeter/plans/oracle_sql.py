@@ -626,3 +626,29 @@ SELECT n.leader, n_rows, CAST(best.distance AS INTEGER) AS distance,
        COALESCE((SELECT list_sort(list(name)) FROM d WHERE d.leader = n.leader AND d.distance = best.distance), []) AS suggestions
 FROM n LEFT JOIN best ON best.leader = n.leader
 """
+
+EXPECTED_DAILY_COUNTS_UPDATE_SQL = ELIGIBLE_ROWS_SQL + """
+, named AS (SELECT * REPLACE (NULLIF(regexp_replace(worker, '^\\s+|\\s+$', '', 'g'), '') AS worker) FROM e),
+newest AS (
+  SELECT *, visit_id IS NOT NULL AND visit_ts <= synced_at AND row_number() OVER (
+    PARTITION BY visit_id
+    ORDER BY visit_ts <= synced_at DESC NULLS LAST, synced_at DESC, visit_ts, checkin_type NULLS LAST, off_route NULLS LAST,
+             worker NULLS LAST, leader NULLS LAST, point_of_sale NULLS LAST
+  ) = 1 AS is_newest
+  FROM visits
+),
+once AS (
+  SELECT CAST(visit_ts AS DATE) AS visit_day, leader, NULLIF(regexp_replace(worker, '^\\s+|\\s+$', '', 'g'), '') AS worker,
+         count(*) FILTER (checkin_type IN ('Manual', 'Manual e GPS')) AS done_once, count(*) AS planned_once
+  FROM newest
+  WHERE is_newest AND (off_route IS NULL OR lower(strip_accents(trim(off_route))) = 'nao')
+    AND CAST(visit_ts AS DATE) NOT IN (SELECT holiday FROM h)
+  GROUP BY ALL
+),
+every AS (
+  SELECT visit_day, leader, worker, count(*) FILTER (is_done) AS done, count(visit_id) AS planned FROM named GROUP BY ALL
+)
+SELECT every.*, COALESCE(done_once, 0) AS done_once, COALESCE(planned_once, 0) AS planned_once
+FROM every LEFT JOIN once ON every.visit_day = once.visit_day
+  AND every.leader IS NOT DISTINCT FROM once.leader AND every.worker IS NOT DISTINCT FROM once.worker
+"""
