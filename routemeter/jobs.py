@@ -7,6 +7,7 @@ under the session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from routemeter.functions.calendar import is_monday
 from routemeter.operators.periods import as_date, date_range, run_dates_between, single_run_date
 from routemeter.operators.visits import eligible_visits as eligible_rows
-from routemeter.plans import adherence, area_periods, audits, delivery, follow_up, history, outbox, reports, roster, scorecards, units
+from routemeter.plans import adherence, area_periods, audits, delivery, follow_up, forecast, history, outbox, period_summaries, reports, roster, scorecards, units
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
 from routemeter.settings import (
     DEFAULT_FIRST_RUN_DATE,
@@ -635,6 +636,48 @@ def late_row_impact(
     return audits.late_row_impact(t.visits, t.holidays, inp.periods(("day",)), settings, inp.scope.bounds)
 
 
+def reference_day_forecast(
+    spark: SparkSession,
+    tables_dir: str,
+    first: Day = DEFAULT_FIRST_RUN_DATE,
+    last: Day = DEFAULT_LAST_RUN_DATE,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Where each reference day's counts will settle once late visits have arrived, forecast
+    from what its run knew, next to the reported and the present counts."""
+    t = _tables(spark, tables_dir)
+    growth = forecast.growth_by_run(t.visits, t.holidays, *date_range(first, last), settings)
+    return forecast.reference_day_forecast(late_row_impact(spark, tables_dir, first, last, settings), growth)
+
+
+#: The 28 days that end with each date from 28 September to 30 November 2026.
+ROLLING_WEEKS = tuple((date(2026, 9, 1) + timedelta(days=i), date(2026, 9, 29) + timedelta(days=i)) for i in range(64))
+
+
+def any_period_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    periods: Iterable[tuple[Day, Day]] = ROLLING_WEEKS,
+    summary_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Adherence and active workers of every area in each of some periods, given as first day
+    and the day after the last. ``summary_dir`` holds summaries written by an earlier
+    ``store_period_summaries``; no visits are read then. Without it they are written first."""
+    path = summary_dir or store_period_summaries(spark, tables_dir, settings=settings)
+    asked = spark.createDataFrame([(as_date(a), as_date(b)) for a, b in periods], "start_date date, end_date date")
+    return period_summaries.period_figures(period_summaries.read_summaries(spark, path), asked)
+
+
+def store_period_summaries(
+    spark: SparkSession, tables_dir: str, summary_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> str:
+    """Write the summaries that answer ``any_period_summary``, and return their folder."""
+    path = summary_dir or new_folder(spark, "period-summaries")
+    period_summaries.block_summaries(_whole(spark, tables_dir, settings)).write.mode("overwrite").parquet(path)
+    return path
+
+
 def area_restatement(
     spark: SparkSession,
     tables_dir: str,
