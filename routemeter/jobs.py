@@ -8,7 +8,7 @@ under the session's shared folder and return what they wrote.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from routemeter.sources.landing import land_visits, read_landed
 from routemeter.sources.schemas import LANDED_VISITS
 from routemeter.sources.storage import new_folder, read_if_written, shared_dir
 from routemeter.sources.tables import Tables, load_tables
+from routemeter.streaming import delivery_status, store_alerts
 from routemeter.streaming.day_adherence import DAY_ADHERENCE, day_area_counts, start_day_adherence
 from routemeter.streaming.ingest import start_ingest, visit_stream
 from routemeter.wording import ReportOptions
@@ -829,10 +830,14 @@ def leader_area_periods_update(
     return stored if updated is None else updated
 
 
+def _files(tables_dir: str, table: str) -> str:
+    """A pattern for a table, since a stream reads a pattern alike whether it matches one
+    file or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def _visit_files(tables_dir: str) -> str:
-    """A pattern for the visit table, since a stream reads a pattern alike whether it
-    matches one file or a folder of them."""
-    return f"{tables_dir.rstrip('/')}/visits.parque[t]"
+    return _files(tables_dir, "visits")
 
 
 #: Most source files that one micro-batch of the ingest takes.
@@ -867,3 +872,45 @@ def streaming_day_adherence(
     counts = day_area_counts(stream, t.holidays, t.leader_areas, settings)
     start_day_adherence(counts, path, ckpt).awaitTermination()
     return _read_if_written(spark, path, DAY_ADHERENCE)
+
+
+def live_delivery_status(
+    spark: SparkSession,
+    tables_dir: str,
+    outbox_dir: str | None = None,
+    results_dir: str | None = None,
+    checkpoint: str | None = None,
+    now: datetime | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Stream the outbox and the receipts into the live status table until both are drained,
+    then return every item's status as of ``now`` (by default, after all deadlines).
+
+    ``outbox_dir`` is what the daily run wrote; without it, the outbox of every receipt date is
+    rebuilt and written first."""
+    if outbox_dir is None:
+        box, _, dates = _sent_items(spark, tables_dir, None, settings)
+        outbox_dir = new_folder(spark, "outbox")
+        outbox.write_outbox(box, outbox_dir, dates)
+    path = results_dir or new_folder(spark, "delivery-status")
+    receipts = delivery_status.receipt_stream(spark, _files(tables_dir, "delivery_receipts"))
+    totals = delivery_status.item_totals(delivery_status.outbox_stream(spark, outbox_dir), receipts)
+    delivery_status.start_delivery_status(totals, path, checkpoint or new_folder(spark, "delivery-status-checkpoint")).awaitTermination()
+    return delivery_status.read_status(spark, path, now)
+
+
+def missed_store_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    least_days: int = store_alerts.LEAST_DAYS,
+    results_dir: str | None = None,
+    checkpoint: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Stream the visit files into the live table of missed customers until drained, then
+    return it: one alert per run of at least ``least_days`` missed days."""
+    t = _tables(spark, tables_dir)
+    path = results_dir or new_folder(spark, "store-alerts")
+    days = store_alerts.customer_days(visit_stream(spark, _visit_files(tables_dir)), t.holidays, settings)
+    store_alerts.start_store_alerts(days, path, checkpoint or new_folder(spark, "store-alerts-checkpoint"), least_days).awaitTermination()
+    return store_alerts.read_alerts(spark, path)
