@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from routemeter.functions.calendar import is_monday
 from routemeter.operators.periods import as_date, date_range, run_dates_between, single_run_date
 from routemeter.operators.visits import eligible_visits as eligible_rows
-from routemeter.plans import adherence, area_periods, audits, delivery, follow_up, forecast, history, outbox, period_summaries, reports, roster, scorecards, units
+from routemeter.plans import adherence, area_periods, audits, delivery, follow_up, forecast, history, levels, outbox, period_summaries, reports, roster, scorecards, units, workers
 from routemeter.plans.inputs import Inputs, Scope, scope_between, scope_of
 from routemeter.settings import (
     DEFAULT_FIRST_RUN_DATE,
@@ -697,6 +697,36 @@ def adherence_change_drivers(spark: SparkSession, tables_dir: str, settings: Set
     return follow_up.change_drivers(_whole(spark, tables_dir, settings))
 
 
+def area_adherence_shifts(
+    spark: SparkSession, tables_dir: str, least_score: float = levels.LEAST_SCORE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each area's history cut into stretches of steady adherence."""
+    return levels.adherence_shifts(_whole(spark, tables_dir, settings), least_score)
+
+
+def worker_bad_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each worker's longest run of consecutive working days in the red band."""
+    return workers.bad_runs(_whole(spark, tables_dir, settings))
+
+
+def fair_worker_ranking(
+    spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each area's workers ranked by month-to-date adherence, few visits counting little."""
+    return workers.fair_ranking(_one(spark, tables_dir, run_date, settings)).drop("run_date")
+
+
+def checkin_bursts(
+    spark: SparkSession,
+    tables_dir: str,
+    minutes: int = workers.BURST_MINUTES,
+    customers: int = workers.BURST_CUSTOMERS,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Workers who checked in as done at several customers within minutes."""
+    return workers.checkin_bursts(_whole(spark, tables_dir, settings), minutes, customers)
+
+
 def missed_stores(
     spark: SparkSession, tables_dir: str, run_date: Day = DEFAULT_RUN_DATE, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -53,5 +53,7 @@ ORACLE_SQL: dict[str, str] = {
     "leader_area_periods_update": q.EXPECTED_LEADER_AREA_PERIODS_UPDATE_SQL,
     "area_restatement": q.EXPECTED_AREA_RESTATEMENT_SQL,
     "daily_counts_update": q.EXPECTED_DAILY_COUNTS_UPDATE_SQL,
+    "worker_bad_runs": q.EXPECTED_WORKER_BAD_RUNS_SQL,
+    "checkin_bursts": q.EXPECTED_CHECKIN_BURSTS_SQL,
     "leader_name_repairs": q.EXPECTED_LEADER_NAME_REPAIRS_SQL,
 }

@@ -652,3 +652,44 @@ SELECT every.*, COALESCE(done_once, 0) AS done_once, COALESCE(planned_once, 0) A
 FROM every LEFT JOIN once ON every.visit_day = once.visit_day
   AND every.leader IS NOT DISTINCT FROM once.leader AND every.worker IS NOT DISTINCT FROM once.worker
 """
+
+EXPECTED_WORKER_BAD_RUNS_SQL = ELIGIBLE_ROWS_SQL + f"""
+, named AS (
+  SELECT area, NULLIF(regexp_replace(worker, '^\\s+|\\s+$', '', 'g'), '') AS worker, visit_day, is_done, visit_id
+  FROM e JOIN la USING (leader)
+),
+bad AS (
+  SELECT area, worker, visit_day, count(*) FILTER (is_done) AS done, count(visit_id) AS planned
+  FROM named WHERE worker IS NOT NULL AND isodow(visit_day) < 7 GROUP BY ALL
+  HAVING {PCT.format(d="count(*) FILTER (is_done)", p="count(visit_id)")} < 70
+),
+seen AS (SELECT visit_day AS d FROM bad UNION SELECT holiday FROM h),
+working AS (
+  SELECT d, row_number() OVER (ORDER BY d) AS number
+  FROM (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM seen)
+  WHERE isodow(d) < 7 AND d NOT IN (SELECT holiday FROM h)
+),
+runs AS (
+  SELECT *, number - row_number() OVER (PARTITION BY area, worker ORDER BY number) AS run FROM bad JOIN working ON d = visit_day
+)
+SELECT area, worker, count(*) AS bad_days, min(visit_day) AS first_day, max(visit_day) AS last_day,
+       CAST(sum(done) AS BIGINT) AS done, CAST(sum(planned) AS BIGINT) AS planned
+FROM runs GROUP BY area, worker, run
+QUALIFY row_number() OVER (PARTITION BY area, worker ORDER BY bad_days DESC, last_day DESC) = 1
+"""
+
+EXPECTED_CHECKIN_BURSTS_SQL = ELIGIBLE_ROWS_SQL + f"""
+, c AS (
+  SELECT NULLIF(regexp_replace(worker, '^\\s+|\\s+$', '', 'g'), '') AS worker, visit_ts, leader,
+         {STORE_CODE_SQL.format(c="point_of_sale")} AS code
+  FROM e WHERE is_done
+),
+k AS (SELECT * FROM c WHERE worker IS NOT NULL AND code <> 99999),
+s AS (
+  SELECT *, visit_ts - lag(visit_ts) OVER (PARTITION BY worker ORDER BY visit_ts) > INTERVAL 10 MINUTE AS starts FROM k
+),
+b AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY worker ORDER BY visit_ts) AS burst FROM s)
+SELECT worker, min(visit_ts) AS first_ts, max(visit_ts) AS last_ts, count(DISTINCT code) AS customers,
+       COALESCE(list_sort(list(DISTINCT leader) FILTER (leader IS NOT NULL)), []) AS leaders
+FROM b GROUP BY worker, burst HAVING count(DISTINCT code) >= 3
+"""
