@@ -22,7 +22,7 @@ from routemeter.llm.languages import keep_rows
 from routemeter.llm.samples import is_held_out, sample_texts
 from routemeter.llm.word_chains import CHAIN, PREFIXES, Words, WordModel, chain_places, find_all_words, find_words, text_pieces, train
 
-PER_LABEL = 1200
+PER_LABEL = 2500
 MAX_TRAINING_CHARS = 10_000
 EVIDENCE = 9.0
 MIN_RATIO = 10.0
@@ -40,24 +40,29 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log(toxic_words + 1e-3) + self.shift, -30, 30)))
 
 
-def unlike_texts(words: Words, count: int) -> np.ndarray:
-    """Which of ``count`` texts to learn from: one of each group of near copies, since the
-    chance words of a much copied text would look like evidence.
+def unlike_texts(texts: list[str]) -> np.ndarray:
+    """Which of the texts to learn from: one of each group of near copies, since the chance
+    words of a much copied text would look like evidence.
 
     Near copies share most of their runs of three words, so some of several random smallest
-    ones; unlike texts share hardly any."""
-    same = np.flatnonzero(words.string[2:] == words.string[:-2])
-    word = words.hashes[:, 0]
-    runs = word[same] + np.uint64(3) * word[same + 1] + np.uint64(5) * word[same + 2]
-    kept, none = np.ones(count, bool), np.iinfo(np.uint64).max
-    for salt in np.random.default_rng(3).integers(1, 1 << 63, 8, np.uint64) | np.uint64(1):
-        mixed = (runs ^ salt) * salt
-        mixed ^= mixed >> np.uint64(32)
-        least = np.full(count, none, np.uint64)
-        np.minimum.at(least, words.string[same], mixed * salt)
-        first = np.zeros(count, bool)
-        first[np.unique(least, return_index=True)[1]] = True
-        kept &= first | (least == none)
+    ones; unlike texts share hardly any. Texts are read a few at a time."""
+    none = np.iinfo(np.uint64).max
+    salts = np.random.default_rng(3).integers(1, 1 << 63, 8, np.uint64) | np.uint64(1)
+    least = np.full((len(salts), len(texts)), none, np.uint64)
+    for strings, rows, _ in text_pieces(texts):
+        words = find_words(strings)
+        same = np.flatnonzero(words.string[2:] == words.string[:-2])
+        word, text = words.hashes[:, 0], np.array(rows)[words.string[same]]
+        runs = word[same] + np.uint64(3) * word[same + 1] + np.uint64(5) * word[same + 2]
+        for smallest, salt in zip(least, salts, strict=True):
+            mixed = (runs ^ salt) * salt
+            mixed ^= mixed >> np.uint64(32)
+            np.minimum.at(smallest, text, mixed * salt)
+    kept = np.ones(len(texts), bool)
+    for smallest in least:
+        first = np.zeros(len(texts), bool)
+        first[np.unique(smallest, return_index=True)[1]] = True
+        kept &= first | (smallest == none)
     return kept
 
 
@@ -89,7 +94,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = PER_
     texts = sample_texts(docs, "toxic", per_label, max_chars, labels)
     strings = texts.get(0, []) + texts.get(1, [])
     toxic = np.arange(len(strings)) >= len(texts.get(0, []))
-    unlike = unlike_texts(find_all_words(strings), len(strings))
+    unlike = unlike_texts(strings)
     strings, toxic = [t for t, k in zip(strings, unlike, strict=True) if k], toxic[unlike]
     words = find_all_words(strings)
     tokens = toxic_tokens(words, toxic)
