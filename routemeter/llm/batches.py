@@ -30,13 +30,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterat
 
 
 @contextmanager
-def small_transfers(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+def small_transfers(spark: SparkSession, rows: int = 500) -> Iterator[None]:
     """Jobs that run within this block hand rows to Python in batches of at most ``rows``.
 
     Executors hold a batch on both sides, which for long texts is most of their memory."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(rows))
+    spark.conf.set(key, str(min(rows, int(before))))
     try:
         yield
     finally:
