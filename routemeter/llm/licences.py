@@ -39,14 +39,32 @@ FREEDOM = {
 TAG_WORDS = "spdx license identifier"
 _TAG = re.compile(r"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*", re.IGNORECASE)
+_GOES_ON = re.compile(r"(?!v\d)[a-z]")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 #: Digits, a-z and everything beyond ASCII make words; A-Z turn into a-z.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
 
 def freedom(licence: str) -> float:
-    """By the longest known beginning of the licence's name; 0 if none is known."""
-    return FREEDOM.get(max((k for k in FREEDOM if licence.startswith(k)), key=len, default=""), 0.0)
+    """By the longest known beginning of the licence's name that ends where a word or version
+    does ("gplv3", but not "mitre"); 0 if none is known."""
+    known = (k for k in FREEDOM if licence.startswith(k) and not _GOES_ON.match(licence, len(k)))
+    return FREEDOM.get(max(known, key=len, default=""), 0.0)
+
+
+def leading_expression(line: str) -> str:
+    """The licence expression with which a line begins, up to the first word that can't belong
+    to it: texts that lost their line breaks go on behind a tag."""
+    taken, complete, depth = [], False, 0
+    for token in _TOKEN.findall(line.lower()):
+        token = token.rstrip(".:-")
+        follows = token == ")" or token in _BINDS
+        if follows != complete or (token == ")" and not depth):
+            break
+        depth += (token == "(") - (token == ")")
+        complete = complete if token in ("(", ")") else not follows
+        taken.append(token)
+    return " ".join(taken)
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
@@ -120,7 +138,7 @@ def scan(text: str) -> dict:
             count += 1
             first, last = start if first is None else min(first, start), start if last is None else max(last, start)
     for tag in _TAG.findall(text) if tagged else ():
-        if parsed := evaluate(tag):
+        if parsed := evaluate(leading_expression(tag)):
             labels |= parsed[0]
             values.append(parsed[1])
     return {"n_words": len(words), "n_base": count, "first_word": first, "last_word": last, "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)), "score": min(values, default=0.0)}

@@ -49,6 +49,24 @@ def test_tags_add_labels():
     assert found["labels"] == "apache,gpl-2.0,mit" and found["base_labels"] == "apache" and found["score"] == 1.0
 
 
+@pytest.mark.parametrize(
+    ("tag", "labels", "score"),
+    [
+        ("MIT.", "mit", 1.0),
+        ("MIT Copyright 2020 X", "mit", 1.0),
+        ("(MIT OR GPL-2.0) */ int x", "gpl-2.0,mit", 1.0),
+        ("GPL-2.0 WITH Classpath-exception-2.0, see below", "gpl-2.0", 0.65),
+        ("MIT) and more", "mit", 1.0),
+        ("mitre-own", "mitre-own", 0.0),
+        ("GPLv3", "gplv3", 0.3),
+        ("OR", "", 0.0),
+    ],
+)
+def test_tags_end_with_their_expression(tag, labels, score):
+    found = scan(f"x SPDX-License-Identifier: {tag}")
+    assert (found["labels"], found["score"]) == (labels, pytest.approx(score))
+
+
 def test_odd_rows_and_empty_table(spark):
     found = scan_licences(documents(spark)).collect()
     assert sorted((r.doc_id or -1, r.n_words) for r in found) == sorted((r[0] or -1, plain(r[1])[0]) for r in texts())
