@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routemeter.sources.landing import with_visit_day
 from routemeter.sources.schemas import VISITS
 
+#: Tasks that write the visits of one day in a micro-batch.
+TASKS_PER_DAY = 8
+
 
 def visit_stream(
     spark: SparkSession,
@@ -31,11 +35,13 @@ def start_ingest(
     No watermark is set, so no row is ever dropped for lateness: a row synced
     weeks later lands in its visit day's folder. The file sink and the
     checkpoint commit each micro-batch once, so a restart neither loses nor
-    repeats rows. Each micro-batch writes one file per visit day, however many tasks
-    read it; the number of source files it takes bounds that file's size."""
+    repeats rows. A micro-batch is mostly the visits of one day, so each day is dealt over up
+    to ``TASKS_PER_DAY`` tasks and files, however many tasks read it; adaptive execution
+    brings small ones together again."""
+    share = F.pmod(F.xxhash64("visit_id", "visit_ts", "synced_at"), F.lit(TASKS_PER_DAY))
     writer = (
         with_visit_day(stream)
-        .repartition("visit_day")
+        .repartition("visit_day", share)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("visit_day")

@@ -13,13 +13,14 @@ from routemeter.operators.dimensions import with_area
 from routemeter.plans.inputs import Inputs, Scope
 from routemeter.operators.periods import run_dates_between
 from routemeter.settings import Settings
-from routemeter.sources.schemas import LANDED_VISITS
+from routemeter.sources.schemas import LANDED_VISITS, VISITS
 from routemeter.sources.storage import read_if_written
 from routemeter.sources.tables import load_tables
 from routemeter.streaming.day_adherence import DAY_ADHERENCE, day_area_counts, start_day_adherence
 from routemeter.streaming.ingest import start_ingest, visit_stream
 
 from compare import as_bag
+from tables import visit
 
 
 def _split_source(spark, visits, folder):
@@ -56,6 +57,18 @@ def test_ingest_restart_keeps_every_row_once(spark, sf001):
     assert as_bag(landed.select(*cols).collect()) == as_bag(expected.select(*cols).collect())
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = [visit(i, "2026-10-01") for i in range(4000)]
+    spark.createDataFrame(rows, VISITS).coalesce(1).write.parquet(f"{tmp_path}/visits")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if the day were large
+    try:
+        start_ingest(visit_stream(spark, f"{tmp_path}/visits"), f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    landed = spark.read.schema(LANDED_VISITS).parquet(f"{tmp_path}/table")
+    assert landed.count() == 4000 and 1 < len(landed.inputFiles()) <= 8
+
+
 def test_day_adherence_restart_equals_batch(spark, sf001):
     tables = load_tables(spark, sf001)
     s = Settings()
