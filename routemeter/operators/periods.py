@@ -22,11 +22,16 @@ from routemeter.functions.calendar import (
     week_label,
     week_start,
 )
+from routemeter.operators.day_blocks import covering_blocks, in_blocks
 from routemeter.settings import Settings
 
 ALL_PERIODS = ("day", "week", "month")
 # Longest period in days: a month to date that ends on a Monday the 2nd.
 _MAX_PERIOD_DAYS = 33
+# Periods are made up of blocks of up to 2 ** 5 days.
+_TOP_BLOCK = 5
+# Up to this number of run dates, a day lies in too few periods for blocks to pay.
+_FEW_RUN_DATES = 7
 
 
 def as_date(value: date | str) -> date:
@@ -110,22 +115,38 @@ def period_days(periods: DataFrame) -> DataFrame:
     )
 
 
+def period_blocks(periods: DataFrame) -> DataFrame:
+    """One row per (run_date, period) and block of days that makes it up."""
+    blocks = covering_blocks(F.col("start_date"), F.col("end_date"), _TOP_BLOCK)
+    return periods.select("run_date", "period", F.inline(blocks))
+
+
+def _summed(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("done").alias("done"), F.sum("planned").alias("planned"))
+
+
 def rollup(
     daily: DataFrame,
     periods: DataFrame,
     keys: list[str],
     settings: Settings,
     n_run_dates: int | None = None,
-    days: DataFrame | None = None,
 ) -> DataFrame:
     """Sum daily counts over the days of each period: run_date, period, keys,
     done, planned. Only (period, key) pairs with at least one daily row appear.
-    ``days`` is a prepared ``period_days(periods)``; a known number of run dates bounds
-    its rows, and within the limit it is broadcast. Else the planner chooses the join."""
-    days = period_days(periods) if days is None else days
-    if n_run_dates is not None and n_run_dates * len(ALL_PERIODS) * _MAX_PERIOD_DAYS <= settings.broadcast_row_limit:
-        days = F.broadcast(days)
-    joined = daily.join(days, "visit_day")
-    return joined.groupBy("run_date", "period", *keys).agg(
-        F.sum("done").alias("done"), F.sum("planned").alias("planned")
-    )
+
+    For a few run dates, each day meets the periods that hold it. A day of a backfill lies in
+    up to a month of them, so there the days are first summed to blocks, of which a period takes
+    few. Each key's days are brought together before that; what follows needs no shuffle.
+
+    A known number of run dates bounds the rows of the periods' days and blocks, and within the
+    limit they are broadcast. Else the planner chooses the join."""
+    small = n_run_dates is not None and n_run_dates * len(ALL_PERIODS) * _MAX_PERIOD_DAYS <= settings.broadcast_row_limit
+    if n_run_dates is not None and n_run_dates <= _FEW_RUN_DATES:
+        parts, on, rows = period_days(periods), ["visit_day"], daily
+    else:
+        parts, on = period_blocks(periods), ["level", "block"]
+        by_day = _summed(daily, ["visit_day", *keys])
+        by_key = by_day.repartition(*keys) if keys else by_day
+        rows = _summed(in_blocks(by_key, _TOP_BLOCK), [*on, *keys])
+    return _summed(rows.join(F.broadcast(parts) if small else parts, on), ["run_date", "period", *keys])

@@ -18,6 +18,7 @@ from routemeter.operators.periods import (
     ALL_PERIODS,
     as_date,
     period_table,
+    rollup,
     run_dates_between,
     visit_bounds,
 )
@@ -92,13 +93,8 @@ class Inputs:
         return self.shared(("periods", periods), lambda: period_table(self.scope.run_dates, periods), keep=False)
 
     def rollup(self, daily: DataFrame, periods: tuple[str, ...], keys: list[str]) -> DataFrame:
-        """``operators.periods.rollup`` over this plan's run dates; the period table
-        and its days are shared by all sections."""
-        from routemeter.operators.periods import period_days, rollup
-
-        table = self.periods(periods)
-        days = self.shared(("period_days", periods), lambda: period_days(table), keep=False)
-        return rollup(daily, table, keys, self.settings, self.scope.n_run_dates, days)
+        """``operators.periods.rollup`` over this plan's run dates."""
+        return rollup(daily, self.periods(periods), keys, self.settings, self.scope.n_run_dates)
 
     def shared(self, key: tuple, build: Callable[[], DataFrame], keep: bool = True) -> DataFrame:
         if key not in self._memo:

@@ -7,12 +7,13 @@ counting a worker twice who was active on several days."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from routemeter.functions.measures import measure
 from routemeter.functions.names import clean_name
+from routemeter.operators.day_blocks import covering_blocks, in_blocks
 from routemeter.operators.dimensions import with_area
 from routemeter.plans.inputs import Inputs
 
@@ -30,7 +31,6 @@ SUMMARIES = StructType(
         StructField("names", BinaryType()),
     ]
 )
-_BLOCKS = "array<struct<level: int, block: int>>"
 
 
 def block_summaries(inp: Inputs) -> DataFrame:
@@ -39,45 +39,14 @@ def block_summaries(inp: Inputs) -> DataFrame:
     sums = [F.sum(c).cast("long").alias(c) for c in ("done", "planned")]
     names = F.hll_sketch_agg(clean_name(F.col("worker")), F.lit(SKETCH_BITS)).alias("names")
     days = daily.groupBy("visit_day", "area").agg(*sums, names)
-    sizes = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(TOP))).alias("level"))
-    block = F.expr("shiftright(unix_date(visit_day), level)").alias("block")
-    return sizes.groupBy("level", block, "area").agg(*sums, F.hll_union_agg("names").alias("names"))
-
-
-def covering_blocks(start: Column, end: Column) -> Column:
-    """The fewest blocks that make up the days from ``start`` up to but not including ``end``.
-
-    From small to large: a block that starts, or ends, the days left and is no half of a
-    larger one among them is taken; the rest goes on in blocks of twice the size."""
-
-    def larger(left: Column, level: Column) -> Column:
-        first, end = left["first"], left["end"]
-        some = first < end
-        odd_first, odd_end = first.bitwiseAND(1), end.bitwiseAND(1)
-        taken = F.array(
-            F.when(some & (odd_first == 1), F.struct(level.alias("level"), first.alias("block"))),
-            F.when(some & (odd_end == 1), F.struct(level.alias("level"), (end - 1).alias("block"))),
-        )
-        return F.struct(
-            F.shiftright(first + odd_first, 1).alias("first"),
-            F.shiftright(end - odd_end, 1).alias("end"),
-            F.concat(left["blocks"], F.array_compact(taken)).cast(_BLOCKS).alias("blocks"),
-        )
-
-    def finished(left: Column) -> Column:
-        rest = F.when(left["first"] < left["end"], F.sequence(left["first"], left["end"] - 1)).otherwise(F.array().cast("array<int>"))
-        whole = F.transform(rest, lambda b: F.struct(F.lit(TOP).alias("level"), b.alias("block")))
-        return F.concat(left["blocks"], whole.cast(_BLOCKS))
-
-    days = F.struct(F.unix_date(start).alias("first"), F.unix_date(end).alias("end"), F.array().cast(_BLOCKS).alias("blocks"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(TOP - 1)), days, larger, finished)
+    return in_blocks(days, TOP).groupBy("level", "block", "area").agg(*sums, F.hll_union_agg("names").alias("names"))
 
 
 def period_figures(summaries: DataFrame, periods: DataFrame) -> DataFrame:
     """start_date, end_date, area, done, planned, adherence_pct, workers for every distinct
     period (``start_date``, ``end_date`` exclusive) and area with eligible visits in it."""
     blocks = periods.select("start_date", "end_date").distinct()
-    blocks = blocks.select("start_date", "end_date", F.inline(covering_blocks(F.col("start_date"), F.col("end_date"))))
+    blocks = blocks.select("start_date", "end_date", F.inline(covering_blocks(F.col("start_date"), F.col("end_date"), TOP)))
     sums = blocks.join(summaries, ["level", "block"]).groupBy("start_date", "end_date", "area").agg(
         F.sum("done").alias("done"), F.sum("planned").alias("planned"), F.hll_sketch_estimate(F.hll_union_agg("names")).alias("workers")
     )

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from routemeter import jobs
+from routemeter.operators.day_blocks import covering_blocks
+from routemeter.operators.periods import period_table, rollup, run_dates_between
 from routemeter.plans.oracle_sql import ELIGIBLE_ROWS_SQL, PCT
-from routemeter.plans.period_summaries import TOP, covering_blocks
+from routemeter.settings import DEFAULT_SETTINGS
 
 from compare import duckdb_rows
 
@@ -48,9 +50,25 @@ def test_stored_summaries_answer_further_periods(spark, sf001, tmp_path):
     assert {(r.area, r.done, r.planned) for r in one.collect()} <= {(r.area, r.done, r.planned) for r in jobs.any_period_summary(spark, none, periods, folder).collect()}
 
 
-@pytest.mark.parametrize("start", [-5, 0, 3, 20_000])
-def test_blocks_cover_each_day_once(spark, start):
+@pytest.mark.parametrize(("start", "top"), [(-5, 8), (0, 8), (3, 5), (20_000, 8), (20_001, 1)])
+def test_blocks_cover_each_day_once(spark, start, top):
     ends = spark.range(0, 1200, 7).select(F.date_from_unix_date(F.lit(start)).alias("a"), (F.col("id") + start).cast("int").alias("n"))
-    for r in ends.select("n", covering_blocks(F.col("a"), F.date_from_unix_date("n")).alias("blocks")).collect():
+    for r in ends.select("n", covering_blocks(F.col("a"), F.date_from_unix_date("n"), top).alias("blocks")).collect():
         days = sorted(d for level, block in r.blocks for d in range(block << level, (block + 1) << level))
-        assert days == list(range(start, r.n)) and len(r.blocks) <= 2 * TOP + 5
+        assert days == list(range(start, r.n)) and len(r.blocks) <= 2 * top + 1200 // 2**top + 1
+
+
+@pytest.mark.parametrize("keys", [[], ["worker"]])
+def test_backfills_sum_blocks_to_the_same_figures(spark, keys):
+    days = spark.range(700).select(
+        F.date_add(F.lit(date(2025, 11, 20)), (F.col("id") % 80).cast("int")).alias("visit_day"),
+        F.when(F.col("id") % 9 > 0, (F.col("id") % 9).cast("string")).alias("worker"),
+        (F.col("id") % 3).alias("done"),
+        F.lit(3).cast("long").alias("planned"),
+    )
+    runs = run_dates_between(spark, "2025-12-01", "2026-02-10")
+    table = period_table(runs)
+    found = rollup(days, table, keys, DEFAULT_SETTINGS, 72).collect()
+    one_by_one = days.join(table, (F.col("visit_day") >= F.col("start_date")) & (F.col("visit_day") < F.col("end_date")))
+    want = one_by_one.groupBy("run_date", "period", *keys).agg(F.sum("done"), F.sum("planned")).collect()
+    assert len(found) == len(want) > 100 and set(map(tuple, found)) == set(map(tuple, want))
