@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
+
 from routemeter.llm import inner_products
-from routemeter.llm.inner_products import nearest_embeddings
+from routemeter.llm.inner_products import first_thresholds, nearest_embeddings, needed_length
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -36,6 +38,18 @@ def test_equals_all_inner_products(spark, monkeypatch):
     assert found == brute(rows, 10, 20)
 
 
+def test_short_vectors_are_not_sent_to_queries_out_of_reach(spark):
+    chance = random.Random(4)
+    rows = [(i, [chance.gauss(0, 1) * (30 if i % 10 == 0 else 0.5) for _ in range(8)], 0) for i in range(1000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert {tuple(r) for r in nearest_embeddings(table, 20, 5).collect()} == brute(table.collect(), 20, 5)
+    queries = np.array([rows[0][1], [0.0] * 8])
+    floor = first_thresholds(queries, np.array([0, -1]), np.array([r[1] for r in rows[::10]]), np.arange(0, 1000, 10), 5)
+    need = needed_length(queries, floor)
+    short = [r[1] for r in rows if math.hypot(*r[1]) < need[0]]
+    assert need[1] == 0 and len(short) > 850 and max(queries[0] @ v for v in short) < floor[0]
+
+
 def test_fewer_vectors_than_asked_for(spark):
     rows = vectors(9)[:3]
     assert {tuple(r) for r in nearest_embeddings(spark.createDataFrame(rows, SCHEMA), 1, 20).collect()} == brute(rows, 1, 20)
