@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemeter.llm.numbering import PARTS, number_rows, running_sum
@@ -25,6 +26,8 @@ BLOCK_BYTES = 1 << 16
 TEMPER = 0.5
 #: Documents in one partition of the ordered stream.
 PARTITION_ROWS = 10_000
+#: Larger schedules, of over 100,000 sources, are joined without a broadcast.
+BROADCAST_ROWS = 1_000_000
 
 
 def block_quotas(weights: dict, period: int = PERIOD) -> dict:
@@ -62,6 +65,13 @@ def tempered_weights(docs: DataFrame, temper: float = TEMPER) -> dict:
     return {r.source: r.size**temper for r in sorted(rows, key=lambda r: r.source)}
 
 
+def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
+    """A table to join with; broadcast up to ``BROADCAST_ROWS`` rows."""
+    table = pa.table(columns)
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.num_rows <= BROADCAST_ROWS else rows
+
+
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int = BLOCK_BYTES, period: int = PERIOD) -> DataFrame:
     """``doc_id``, ``source``, ``text_hash``, ``block``, ``release``, ``deadline``, ``slot``
     and gapless ``position`` in the stream of every document.
@@ -76,12 +86,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_bytes: int =
         return docs.select("doc_id", F.col("source").cast("string"), F.xxhash64("text").alias("text_hash"), *[F.lit(0).cast("long").alias(c) for c in ("block", "release", "deadline", "slot", "position")])
     quotas = block_quotas(weights, period)
     length = sum(quotas.values())
-    table = [(s, b, quotas[s], slot) for slot, (s, b) in enumerate(pfair_period(quotas))]
-    schedule = F.broadcast(docs.sparkSession.createDataFrame(table, "source string, turn long, quota long, place long"))
+    sources, turns = zip(*pfair_period(quotas), strict=True)
+    schedule = _small_table(docs.sparkSession, source=pa.array(sources, pa.string()), turn=pa.array(turns, pa.int64()), place=pa.array(range(length), pa.int64()))
+    shares = _small_table(docs.sparkSession, source=pa.array(quotas, pa.string()), quota=pa.array(quotas.values(), pa.int64()))
     slim = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.xxhash64("text").alias("text_hash"), (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"))
     shuffled = running_sum(slim.withColumn("_chance", F.xxhash64("doc_id", "text_hash")), ["source"], ["_chance", "doc_id", "text_hash"], F.col("size"), "start")
-    quota = F.create_map(*[F.lit(x) for s, q in quotas.items() for x in (s, q)])
-    blocks = shuffled.withColumn("block", F.expr(f"start div {block_bytes}")).withColumn("turn", F.col("block") % quota[F.col("source")])
+    blocks = shuffled.join(shares, "source").withColumn("block", F.expr(f"start div {block_bytes}")).withColumn("turn", F.col("block") % F.col("quota"))
     placed = blocks.join(schedule, ["source", "turn"]).withColumn("slot", F.expr("block div quota") * length + F.col("place")).checkpoint()
     last = placed.agg(F.max("slot")).first()[0] or 0
     ordered = number_rows(placed, [], ["slot", "start", "doc_id", "text_hash"], "position", part=F.expr(f"slot * {8 * PARTS} div {last + 1}"))

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from odd_rows import documents, empty, texts
 
+from routemeter.llm import mixing
 from routemeter.llm.mixing import block_quotas, in_stream_order, mix_sources, pfair_period
 
 
@@ -35,6 +37,33 @@ def test_stream_follows_the_weights(spark):
     assert {r.source for r in found[540:]} == {"b"}
 
 
+def test_order_equals_plain_earliest_deadline_first(spark):
+    weights = {"a": 5, "b": 2, "c": 1}
+    rows = [(i, "x" * (1 + i * 37 % 150), "en", "aaabbc"[i % 6]) for i in range(300)]
+    found = sorted(mix_sources(documents(spark, rows), weights, block_bytes=200, period=16).collect(), key=lambda r: r.position)
+    assert [r.position for r in found] == list(range(300))
+    quotas, following, slots = block_quotas(weights, 16), dict.fromkeys(weights, 0), {}
+    length = sum(quotas.values())
+    for now in range(max(r.slot for r in found) + 1):
+        ready = [s for s, b in following.items() if b * length // quotas[s] <= now]
+        first = min(ready, key=lambda s: -(-(following[s] + 1) * length // quotas[s]))
+        slots[now] = first, following[first]
+        following[first] += 1
+    assert all(slots[r.slot] == (r.source, r.block) for r in found)
+    assert [r.slot for r in found] == sorted(r.slot for r in found)
+    size, begun = {r[0]: len(r[1]) + 1 for r in rows}, dict.fromkeys(weights, 0)
+    for r in found:  # a document begins in the block that its first byte falls into
+        assert r.block == begun[r.source] // 200
+        begun[r.source] += size[r.doc_id]
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_as_many_sources_as_documents(spark, monkeypatch, most):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", most)
+    rows = [(i, "x", "en", f"source {i}") for i in range(5000)]
+    assert sorted(r.position for r in mix_sources(documents(spark, rows)).collect()) == list(range(5000))
+
+
 def test_stage_keeps_rows_and_columns(spark):
     docs = documents(spark)
     mixed = in_stream_order(docs)
