@@ -13,6 +13,8 @@ from routemeter.plans.inputs import Inputs, scope_between
 from routemeter.settings import Settings
 from routemeter.sources.tables import load_tables
 
+from tables import make_tables, visit
+
 
 def plan_text(df) -> str:
     out = io.StringIO()
@@ -58,3 +60,16 @@ def test_outbox_plan_reads_checkpointed_bases(spark, sf001):
     inp = Inputs(load_tables(spark, sf001), scope_between(spark, "2026-11-23"), Settings(), materialize=True)
     text = plan_text(outbox.outbox(inp))
     assert not _visit_scans(text)
+
+
+def test_messages_are_neither_shuffled_nor_sorted(spark):
+    tables = make_tables(
+        spark, visits=[visit(1, "2026-11-21")], leader_areas=[("L1", "Trad"), ("L2", "Trad")], leader_phones=[("L1", "1"), ("L2", "2")]
+    )
+    box = outbox.outbox(Inputs(tables, scope_between(spark, "2026-11-23"), Settings()))
+    # a write by run date asks for this order
+    blocks = re.split(r"\n\(\d+\) ", plan_text(box.sortWithinPartitions("run_date")))
+    with_text = [b for b in blocks if re.search(r"\b(text|messages)#", b)]
+    assert any("recipient#" in b for b in with_text)
+    moved = [b for b in with_text if re.match(r"Exchange|Sort\b(?!MergeJoin)|Window", b) and "recipient#" in b]
+    assert not moved, moved
