@@ -73,3 +73,9 @@ def test_messages_are_neither_shuffled_nor_sorted(spark):
     assert any("recipient#" in b for b in with_text)
     moved = [b for b in with_text if re.match(r"Exchange|Sort\b(?!MergeJoin)|Window", b) and "recipient#" in b]
     assert not moved, moved
+
+
+def test_delivery_results_read_no_messages_of_a_rebuilt_outbox(spark, sf0001):
+    box, _, _ = jobs._sent_items(spark, sf0001, None, Settings())
+    text = plan_text(box.select("run_date", "seq", "phone"))
+    assert re.search(r"ReadSchema: (.*)", text).group(1) == "struct<seq:int,phone:string>"
